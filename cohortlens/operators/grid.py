@@ -1,0 +1,31 @@
+"""Pairing every row of one table with every value of a small, counted category list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens import config
+
+
+def expand_categories(
+    rows: DataFrame,
+    categories: DataFrame,
+    column: str,
+    limit: int = config.BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Every row of ``rows`` once per row of ``categories`` (one column, ``column``).
+
+    The output grows as rows x categories by definition. When the category list is counted and
+    small, it is packed into one array row that is broadcast and exploded beside each row, so
+    ``rows`` keeps its partitioning and is never shuffled. A larger list falls back to a
+    partition-by-partition product.
+    """
+    n = categories.count()
+    if n <= limit:
+        packed = categories.agg(F.collect_list(F.struct(column)).alias("__cats"))
+        out = rows.join(F.broadcast(packed), how="inner", on=None)
+        return out.select(*rows.columns, F.explode("__cats").alias("__c")).select(
+            *rows.columns, F.col(f"__c.{column}").alias(column)
+        )
+    return rows.crossJoin(categories.select(column))

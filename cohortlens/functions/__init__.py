@@ -1,18 +1,27 @@
 """Native column expressions for cleansing and formatting assessment data."""
 
 from cohortlens.functions.cleanse import (
+    assemble_entity_id,
+    canonical_entity_id,
     canonicalize_label,
+    classify_parsed_score,
     classify_score,
+    clean_entity_id,
+    date_candidates,
     date_format_label,
     date_window_quality,
+    entity_number,
     extract_year,
     lenient_int,
+    max_text,
     normalize_code,
     normalize_entity_id,
     parse_date_strict,
     parse_mixed_date,
     parse_number,
+    number_from_stripped,
     score_ratio,
+    score_text,
     sentinel_quality,
     strip_text,
 )
@@ -24,6 +33,15 @@ from cohortlens.functions.format import (
 )
 
 __all__ = [
+    "assemble_entity_id",
+    "entity_number",
+    "canonical_entity_id",
+    "classify_parsed_score",
+    "clean_entity_id",
+    "date_candidates",
+    "max_text",
+    "number_from_stripped",
+    "score_text",
     "canonicalize_label",
     "capitalize_first",
     "classify_score",

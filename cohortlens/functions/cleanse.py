@@ -39,6 +39,40 @@ def normalize_code(c: ColumnOrName) -> Column:
     return F.upper(strip_text(c))
 
 
+def clean_entity_id(c: ColumnOrName) -> Column:
+    """An entity ID stripped, upper-cased and cleared of hyphens (the input of ``canonical_entity_id``)."""
+    return F.regexp_replace(F.upper(strip_text(c)), "-", "")
+
+
+def canonical_entity_id(
+    cleaned: ColumnOrName,
+    prefix: str = config.LEARNER_ID_PREFIX,
+    width: int = config.LEARNER_ID_WIDTH,
+) -> Column:
+    """Canonical ID from a cleaned ID: bare digits, or ``prefix`` and digits, become ``prefix``
+    plus the number without leading zeros, left-padded to at least ``width`` digits and never
+    cut; any other text is returned as it is."""
+    return assemble_entity_id(cleaned, entity_number(cleaned, prefix), prefix, width)
+
+
+def entity_number(cleaned: ColumnOrName, prefix: str = config.LEARNER_ID_PREFIX) -> Column:
+    """The number of a cleaned numeric ID without leading zeros ('0' for all zeros); '' when the
+    ID is not bare digits or ``prefix`` and digits."""
+    return F.regexp_extract(_col(cleaned), rf"^(?:{prefix})?0*([0-9]+)\z", 1)
+
+
+def assemble_entity_id(
+    cleaned: ColumnOrName,
+    number: ColumnOrName,
+    prefix: str = config.LEARNER_ID_PREFIX,
+    width: int = config.LEARNER_ID_WIDTH,
+) -> Column:
+    """``prefix`` and ``number`` padded to ``width`` when there is a number, else the cleaned ID."""
+    cleaned, number = _col(cleaned), _col(number)
+    padded = F.lpad(number, F.greatest(F.length(number), F.lit(width)), "0")
+    return F.when(number != "", F.concat(F.lit(prefix), padded)).otherwise(cleaned)
+
+
 def normalize_entity_id(
     c: ColumnOrName,
     prefix: str = config.LEARNER_ID_PREFIX,
@@ -48,15 +82,11 @@ def normalize_entity_id(
 
     The text is stripped, upper-cased and cleared of hyphens. Bare digits, or the prefix followed by
     digits, become the prefix and the number without leading zeros, padded to at least ``width``
-    digits. Any other text is returned cleaned. NULL stays NULL.
+    digits ('7', 'vu7', 'VU-0007', '000007' give 'VU0007'; '12345' gives 'VU12345'). Any other text
+    is returned cleaned. NULL stays NULL. Staging computes ``clean_entity_id`` once as a column and
+    applies ``canonical_entity_id`` to it, so the cleaning runs once per row.
     """
-    cleaned = F.regexp_replace(F.upper(strip_text(c)), "-", "")
-    digits = F.regexp_extract(cleaned, rf"^(?:{prefix})?([0-9]+)\z", 1)
-    number = F.regexp_replace(digits, "^0+", "")
-    number = F.when(number == "", F.lit("0")).otherwise(number)
-    padded = F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number)
-    is_numeric_id = cleaned.rlike(rf"^(?:{prefix})?[0-9]+\z")
-    return F.when(is_numeric_id, F.concat(F.lit(prefix), padded)).otherwise(cleaned)
+    return canonical_entity_id(clean_entity_id(c), prefix, width)
 
 
 def extract_year(c: ColumnOrName) -> Column:
@@ -114,22 +144,26 @@ def _two_digit_year_date(stripped: Column, pivot: int) -> Column:
     return F.try_to_date(text, "yyyy-M-d")
 
 
-def parse_mixed_date(c: ColumnOrName, pivot: int = config.TWO_DIGIT_YEAR_PIVOT) -> Column:
-    """Date read by the first of ISO, month/day/4-digit year and month/day/2-digit year that
-    matches the whole stripped text and names a real calendar date; NULL otherwise."""
-    s = strip_text(c)
+def date_candidates(stripped: ColumnOrName, pivot: int = config.TWO_DIGIT_YEAR_PIVOT) -> tuple[Column, Column, Column]:
+    """The date a stripped text names under each of the three formats (NULL where it does not
+    match the whole text or names no real calendar date), in the order they are tried."""
+    s = _col(stripped)
     iso = F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
     us_long = F.when(s.rlike(US_LONG_DATE_PATTERN), F.try_to_date(s, "M/d/yyyy"))
     us_short = F.when(s.rlike(US_SHORT_DATE_PATTERN), _two_digit_year_date(s, pivot))
-    return F.coalesce(iso, us_long, us_short)
+    return iso, us_long, us_short
+
+
+def parse_mixed_date(c: ColumnOrName, pivot: int = config.TWO_DIGIT_YEAR_PIVOT) -> Column:
+    """Date read by the first of ISO, month/day/4-digit year and month/day/2-digit year that
+    matches the whole stripped text and names a real calendar date; NULL otherwise. A two-digit
+    year yy is 20yy, or 19yy when 20yy would reach ``pivot``."""
+    return F.coalesce(*date_candidates(strip_text(c), pivot))
 
 
 def date_format_label(c: ColumnOrName, pivot: int = config.TWO_DIGIT_YEAR_PIVOT) -> Column:
     """Label of the format that ``parse_mixed_date`` used, or 'unparsed'."""
-    s = strip_text(c)
-    iso = F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
-    us_long = F.when(s.rlike(US_LONG_DATE_PATTERN), F.try_to_date(s, "M/d/yyyy"))
-    us_short = F.when(s.rlike(US_SHORT_DATE_PATTERN), _two_digit_year_date(s, pivot))
+    iso, us_long, us_short = date_candidates(strip_text(c), pivot)
     return (
         F.when(iso.isNotNull(), F.lit(config.DATE_FORMAT_ISO))
         .when(us_long.isNotNull(), F.lit(config.DATE_FORMAT_US_LONG))
@@ -152,10 +186,15 @@ def date_window_quality(
     )
 
 
+def number_from_stripped(s: ColumnOrName) -> Column:
+    """A stripped text as a double when it is a plain decimal, else NULL."""
+    s = _col(s)
+    return F.when(s.rlike(NUMERIC_PATTERN), s.try_cast("double"))
+
+
 def parse_number(c: ColumnOrName) -> Column:
     """Stripped text as a double when it is a plain decimal; NaN, INF, '5F' and '' give NULL."""
-    s = strip_text(c)
-    return F.when(s.rlike(NUMERIC_PATTERN), s.try_cast("double"))
+    return number_from_stripped(strip_text(c))
 
 
 def score_ratio(score: Column, max_score: Column) -> Column:
@@ -163,16 +202,25 @@ def score_ratio(score: Column, max_score: Column) -> Column:
     return F.when(score.isNotNull() & (max_score > 0), score / max_score)
 
 
-def classify_score(
-    score_raw: ColumnOrName,
-    max_raw: ColumnOrName,
+def score_text(score_raw: ColumnOrName) -> Column:
+    """The score as the classifier reads it: stripped, upper-cased, NULL as ''."""
+    return F.upper(F.coalesce(strip_text(score_raw), F.lit("")))
+
+
+def max_text(max_raw: ColumnOrName) -> Column:
+    """The maximum as the classifier reads it: stripped, NULL as ''."""
+    return F.coalesce(strip_text(max_raw), F.lit(""))
+
+
+def classify_parsed_score(
+    s: ColumnOrName,
+    m: ColumnOrName,
+    s_num: ColumnOrName,
+    m_num: ColumnOrName,
     pass_fail: tuple[str, ...] = config.PASS_FAIL_SCORES,
 ) -> Column:
-    """Nine-way score quality class; the first matching rule wins."""
-    s = F.upper(F.coalesce(strip_text(score_raw), F.lit("")))
-    m = F.coalesce(strip_text(max_raw), F.lit(""))
-    s_num = F.when(s.rlike(NUMERIC_PATTERN), s.try_cast("double"))
-    m_num = F.when(m.rlike(NUMERIC_PATTERN), m.try_cast("double"))
+    """Nine-way score class from the read texts (``score_text``, ``max_text``) and their numbers."""
+    s, m, s_num, m_num = _col(s), _col(m), _col(s_num), _col(m_num)
     return (
         F.when(s.isin(*pass_fail), F.lit("pass_fail"))
         .when(s == "", F.lit("missing_score"))
@@ -184,3 +232,13 @@ def classify_score(
         .when(s_num > m_num, F.lit("above_max_score"))
         .otherwise(F.lit(config.VALID_SCORE))
     )
+
+
+def classify_score(
+    score_raw: ColumnOrName,
+    max_raw: ColumnOrName,
+    pass_fail: tuple[str, ...] = config.PASS_FAIL_SCORES,
+) -> Column:
+    """Nine-way score quality class; the first matching rule wins."""
+    s, m = score_text(score_raw), max_text(max_raw)
+    return classify_parsed_score(s, m, number_from_stripped(s), number_from_stripped(m), pass_fail)

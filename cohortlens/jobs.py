@@ -214,7 +214,7 @@ def progression_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).materialize()
     return reports.kpi_summary(m.dim_learner, m.mart, m.fact)
 
 
@@ -271,7 +271,7 @@ def session_evidence_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def competency_evidence_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).materialize()
     return reports.competency_evidence_summary(
         m.dim_competency, m.stg_crosswalk, m.expanded_events, m.scores, m.benchmarks
     )
@@ -357,7 +357,7 @@ def repeated_event_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_findings_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).materialize()
     return profile.quality_findings_summary(m.raw_learners, m.raw_sessions, m.raw_crosswalk, m.raw_events,
                                             m.dim_learner, m.fact, m.mart)
 

@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from cohortlens import config
 
 
+def row_count_bound(df: DataFrame) -> int:
+    """An upper bound of ``df``'s rows that is cheap to get.
+
+    For a DataFrame read from Parquet files it is the files' row count, which Spark answers from
+    the file footers without reading any column; otherwise the DataFrame is counted.
+    """
+    files = df.inputFiles()
+    if files and all(f.endswith(".parquet") or "/part-" in f for f in files):
+        try:
+            return df.sparkSession.read.parquet(*files).count()
+        except Exception:
+            pass
+    return df.count()
+
+
 def broadcast_if_small(
     df: DataFrame,
     limit: int = config.BROADCAST_ROW_LIMIT,
@@ -22,7 +37,7 @@ def broadcast_if_small(
     which Parquet answers from file footers without computing ``df``. A larger side is left to
     a shuffle join, where adaptive execution splits skewed partitions.
     """
-    n = (bound if bound is not None else df).count()
+    n = row_count_bound(bound) if bound is not None else df.count()
     return F.broadcast(df) if n <= limit else df
 
 

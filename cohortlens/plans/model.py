@@ -2,8 +2,9 @@
 
 ``AssessmentModel`` wires the staging, dimension, fact and mart operators together. Each table
 is built lazily, once per model, so every report drawn from one model shares one lineage and
-Spark reuses its shuffles. ``materialize`` checkpoints the fact and the mart to the session's
-checkpoint folder, cutting lineage before many reports read them.
+Spark reuses its shuffles. The per-pair scores are always checkpointed (two consumers read them);
+``materialize`` also checkpoints the flagged events and the mart to the session's checkpoint
+folder, for jobs that read the fact and the mart many times.
 """
 
 from __future__ import annotations
@@ -123,7 +124,9 @@ class AssessmentModel:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return marts.learner_competency_scores(self.expanded_events)
+        """One row per (learner, cohort, competency), checkpointed: the benchmark median and the
+        mart's grid join both read it, so the event pipeline runs once."""
+        return cut_lineage(marts.learner_competency_scores(self.expanded_events))
 
     @cached_property
     def benchmarks(self) -> DataFrame:

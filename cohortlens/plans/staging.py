@@ -26,9 +26,10 @@ STG_EVENT_COLUMNS = (
 
 def stg_learners(raw: DataFrame) -> DataFrame:
     """Roster records with canonical learner ID, cohort year and flagged matriculation year."""
-    return raw.select(
+    cleaned = raw.select("*", fn.clean_entity_id("learner_id").alias("__id"))
+    return cleaned.select(
         F.col("learner_id").alias("raw_learner_id"),
-        fn.normalize_entity_id("learner_id").alias("learner_id"),
+        fn.canonical_entity_id("__id").alias("learner_id"),
         "first_name",
         "last_name",
         F.col("cohort").alias("raw_cohort"),
@@ -66,28 +67,37 @@ def stg_competency_crosswalk(raw: DataFrame) -> DataFrame:
 def stg_assessment_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Assessment records with normalized keys, parsed scores and classes, parsed date and class.
 
-    Scores are parsed once into columns and reused by the ratio; ``keep`` carries extra source
-    columns (such as ``loaded_at`` for incremental loads) after the staged ones.
+    Each costly piece (the cleaned ID, the read score and maximum, the stripped date) is computed
+    once as a column and the rules are applied to it, instead of re-deriving it inside every
+    branch. ``keep`` carries extra source columns (such as ``loaded_at``) after the staged ones.
     """
-    parsed = raw.select(
+    read = raw.select(
+        "*",
+        fn.clean_entity_id("learner_id").alias("__id"),
+        fn.score_text("score").alias("__s"),
+        fn.max_text("max_score").alias("__m"),
+        fn.strip_text("assessment_date").alias("__ds"),
+    )
+    parsed = read.select(
         "*",
-        fn.parse_number("score").alias("__score"),
-        fn.parse_number("max_score").alias("__max"),
-        fn.parse_mixed_date("assessment_date").alias("__date"),
+        fn.entity_number("__id").alias("__idn"),
+        fn.number_from_stripped("__s").alias("__sn"),
+        fn.number_from_stripped("__m").alias("__mn"),
+        F.coalesce(*fn.date_candidates("__ds")).alias("__date"),
     )
     return parsed.select(
         "event_id",
         F.col("learner_id").alias("raw_learner_id"),
-        fn.normalize_entity_id("learner_id").alias("learner_id"),
+        fn.assemble_entity_id("__id", "__idn").alias("learner_id"),
         F.col("session_id").alias("raw_session_id"),
         fn.normalize_code("session_id").alias("session_id"),
         "instrument",
         F.col("score").alias("score_raw"),
         F.col("max_score").alias("max_score_raw"),
-        F.col("__score").alias("score_numeric"),
-        F.col("__max").alias("max_score_numeric"),
-        fn.score_ratio(F.col("__score"), F.col("__max")).alias("score_pct"),
-        fn.classify_score("score", "max_score").alias("score_quality_status"),
+        F.col("__sn").alias("score_numeric"),
+        F.col("__mn").alias("max_score_numeric"),
+        fn.score_ratio(F.col("__sn"), F.col("__mn")).alias("score_pct"),
+        fn.classify_parsed_score("__s", "__m", "__sn", "__mn").alias("score_quality_status"),
         F.col("assessment_date").alias("assessment_date_raw"),
         F.col("__date").alias("assessment_date"),
         fn.date_window_quality("__date").alias("assessment_date_quality"),

@@ -63,8 +63,41 @@ def read_raw_table(
     (guessed from the path when omitted)."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return read_raw_csv(spark, path, columns)
-    return select_text_columns(spark.read.format(fmt).load(path), columns, path, keep)
+        return spread_small_input(spark, read_raw_csv(spark, path, columns), path)
+    df = select_text_columns(spark.read.format(fmt).load(path), columns, path, keep)
+    return spread_small_input(spark, df, path)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread an input that is smaller than one wave of scan tasks over every core.
+
+    A file written as a single row group is scanned by one task, however many cores there are, so
+    the per-row cleansing that follows would run on one core. When the input is below
+    ``cores x spark.sql.files.maxPartitionBytes`` its rows are dealt round-robin to ``cores``
+    partitions right after the scan. Larger inputs already scan as at least one full wave of
+    tasks and are left exactly as read, so this never adds a shuffle at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    if cores > 1 and input_bytes(spark, path) < cores * split:
+        return df.repartition(cores)
+    return df
+
+
+def _bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().removesuffix("b")
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
 
 
 def source_path(folder: str, name: str) -> str:

@@ -1,0 +1,85 @@
+"""Every job with reference SQL returns the same rows as that SQL, on the smallest tables and on
+the odd copy (NULLs, repeated rows and repeated keys). Reports with a defined order are also
+compared in order."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from cohortlens import jobs
+from cohortlens.plans import reference_sql
+from tests.conftest import assert_same_rows, data_dir
+
+CASES = [
+    ("read_raw_assessment_events", jobs.read_raw_assessment_events, reference_sql.READ_RAW_ASSESSMENT_EVENTS_SQL),
+    ("normalize_learner_ids", jobs.normalize_learner_ids, reference_sql.NORMALIZE_LEARNER_IDS_SQL),
+    ("normalize_session_codes", jobs.normalize_session_codes, reference_sql.NORMALIZE_SESSION_CODES_SQL),
+    ("extract_cohort_year", jobs.extract_cohort_year, reference_sql.EXTRACT_COHORT_YEAR_SQL),
+    ("flag_matriculation_sentinels", jobs.flag_matriculation_sentinels, reference_sql.FLAG_MATRICULATION_SENTINELS_SQL),
+    ("parse_delivery_dates", jobs.parse_delivery_dates, reference_sql.PARSE_DELIVERY_DATES_SQL),
+    ("canonicalize_competency_labels", jobs.canonicalize_competency_labels, reference_sql.CANONICALIZE_COMPETENCY_LABELS_SQL),
+    ("parse_assessment_dates", jobs.parse_assessment_dates, reference_sql.PARSE_ASSESSMENT_DATES_SQL),
+    ("flag_assessment_date_window", jobs.flag_assessment_date_window, reference_sql.FLAG_ASSESSMENT_DATE_WINDOW_SQL),
+    ("score_ratio", jobs.score_ratio, reference_sql.SCORE_RATIO_SQL),
+    ("classify_score_quality", jobs.classify_score_quality, reference_sql.CLASSIFY_SCORE_QUALITY_SQL),
+    ("stg_learners", jobs.stg_learners, reference_sql.STG_LEARNERS_SQL),
+    ("stg_curricular_experiences", jobs.stg_curricular_experiences, reference_sql.STG_CURRICULAR_EXPERIENCES_SQL),
+    ("stg_competency_crosswalk", jobs.stg_competency_crosswalk, reference_sql.STG_COMPETENCY_CROSSWALK_SQL),
+    ("stg_assessment_events", jobs.stg_assessment_events, reference_sql.STG_ASSESSMENT_EVENTS_SQL),
+    ("learner_source_variants", jobs.learner_source_variants, reference_sql.LEARNER_SOURCE_VARIANTS_SQL),
+    ("session_conflicts", jobs.session_conflicts, reference_sql.SESSION_CONFLICTS_SQL),
+    ("latest_session_record", jobs.latest_session_record, reference_sql.LATEST_SESSION_RECORD_SQL),
+    ("dim_learner", jobs.dim_learner, reference_sql.DIM_LEARNER_SQL),
+    ("dim_session", jobs.dim_session, reference_sql.DIM_SESSION_SQL),
+    ("dim_competency", jobs.dim_competency, reference_sql.DIM_COMPETENCY_SQL),
+    ("learner_duplicate_conflicts", jobs.learner_duplicate_conflicts, reference_sql.LEARNER_DUPLICATE_CONFLICTS_SQL),
+    ("flag_event_orphans", jobs.flag_event_orphans, reference_sql.FLAG_EVENT_ORPHANS_SQL),
+    ("count_event_links", jobs.count_event_links, reference_sql.COUNT_EVENT_LINKS_SQL),
+    ("flag_indicator_eligibility", jobs.flag_indicator_eligibility, reference_sql.FLAG_INDICATOR_ELIGIBILITY_SQL),
+    ("fact_assessment_event", jobs.fact_assessment_event, reference_sql.FACT_ASSESSMENT_EVENT_SQL),
+    ("coverage_grid", jobs.coverage_grid, reference_sql.COVERAGE_GRID_SQL),
+    ("expand_eligible_events", jobs.expand_eligible_events, reference_sql.EXPAND_ELIGIBLE_EVENTS_SQL),
+    ("learner_competency_scores", jobs.learner_competency_scores, reference_sql.LEARNER_COMPETENCY_SCORES_SQL),
+    ("cohort_competency_benchmarks", jobs.cohort_competency_benchmarks, reference_sql.COHORT_COMPETENCY_BENCHMARKS_SQL),
+    ("progression_mart", jobs.progression_mart, reference_sql.PROGRESSION_MART_SQL),
+    ("kpi_summary", jobs.kpi_summary, reference_sql.KPI_SUMMARY_SQL),
+    ("status_distribution", jobs.status_distribution, reference_sql.STATUS_DISTRIBUTION_SQL),
+    ("status_by_competency", jobs.status_by_competency, reference_sql.STATUS_BY_COMPETENCY_SQL),
+    ("status_matrix", jobs.status_matrix, reference_sql.STATUS_MATRIX_SQL),
+    ("follow_up_list", jobs.follow_up_list, reference_sql.FOLLOW_UP_LIST_SQL),
+    ("follow_up_report", jobs.follow_up_report, reference_sql.FOLLOW_UP_REPORT_SQL),
+    ("score_quality_counts", jobs.score_quality_counts, reference_sql.SCORE_QUALITY_COUNTS_SQL),
+    ("score_quality_summary", jobs.score_quality_summary, reference_sql.SCORE_QUALITY_SUMMARY_SQL),
+    ("coverage_reasons", jobs.coverage_reasons, reference_sql.COVERAGE_REASONS_SQL),
+    ("cohort_median_scores", jobs.cohort_median_scores, reference_sql.COHORT_MEDIAN_SCORES_SQL),
+    ("cohort_status_distribution", jobs.cohort_status_distribution, reference_sql.COHORT_STATUS_DISTRIBUTION_SQL),
+    ("learner_status_scorecard", jobs.learner_status_scorecard, reference_sql.LEARNER_STATUS_SCORECARD_SQL),
+    ("session_evidence_yield", jobs.session_evidence_yield, reference_sql.SESSION_EVIDENCE_YIELD_SQL),
+    ("competency_evidence_summary", jobs.competency_evidence_summary, reference_sql.COMPETENCY_EVIDENCE_SUMMARY_SQL),
+    ("dataset_inventory", jobs.dataset_inventory, reference_sql.DATASET_INVENTORY_SQL),
+    ("key_cardinality", jobs.key_cardinality, reference_sql.KEY_CARDINALITY_SQL),
+    ("duplicate_keys", jobs.duplicate_keys, reference_sql.DUPLICATE_KEYS_SQL),
+    ("value_counts", jobs.value_counts, reference_sql.VALUE_COUNTS_SQL),
+    ("unmapped_sessions", jobs.unmapped_sessions, reference_sql.UNMAPPED_SESSIONS_SQL),
+    ("multi_link_sessions", jobs.multi_link_sessions, reference_sql.MULTI_LINK_SESSIONS_SQL),
+    ("orphan_keys", jobs.orphan_keys, reference_sql.ORPHAN_KEYS_SQL),
+    ("date_format_counts", jobs.date_format_counts, reference_sql.DATE_FORMAT_COUNTS_SQL),
+    ("date_range", jobs.date_range, reference_sql.DATE_RANGE_SQL),
+    ("out_of_window_events", jobs.out_of_window_events, reference_sql.OUT_OF_WINDOW_EVENTS_SQL),
+    ("score_outliers", jobs.score_outliers, reference_sql.SCORE_OUTLIERS_SQL),
+    ("exclusion_funnel", jobs.exclusion_funnel, reference_sql.EXCLUSION_FUNNEL_SQL),
+    ("evidence_feasibility", jobs.evidence_feasibility, reference_sql.EVIDENCE_FEASIBILITY_SQL),
+    ("repeated_event_ids", jobs.repeated_event_ids, reference_sql.REPEATED_EVENT_IDS_SQL),
+    ("quality_findings_summary", jobs.quality_findings_summary, reference_sql.QUALITY_FINDINGS_SUMMARY_SQL),
+]
+ORDERED = {"cohort_median_scores", "coverage_reasons", "date_format_counts", "duplicate_keys", "exclusion_funnel", "follow_up_list", "follow_up_report", "multi_link_sessions", "orphan_keys", "score_quality_counts", "status_distribution", "status_matrix", "unmapped_sessions", "value_counts"}
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, folder, name, job, sql):
+    path = data_dir(folder) if folder != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(job(spark, path), path, sql, ordered=name in ORDERED)

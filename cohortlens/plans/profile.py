@@ -71,7 +71,7 @@ def duplicate_keys(stg_learners: DataFrame, stg_sessions: DataFrame) -> DataFram
         dups(stg_learners, "learner_id", "learner_id")
         .unionByName(dups(stg_learners, "email", "email"))
         .unionByName(dups(stg_sessions, "session_id", "session_id"))
-        .orderBy("key_name", F.desc("n"), "key_value")
+        .orderBy(F.asc_nulls_last("key_name"), F.desc_nulls_last("n"), F.asc_nulls_last("key_value"))
     )
 
 
@@ -89,7 +89,7 @@ def value_counts(stg_learners: DataFrame, stg_crosswalk: DataFrame, stg_events:
         .unionByName(counts(stg_learners, "status", F.col("status")))
         .unionByName(counts(stg_crosswalk, "competency_domain", F.col("competency_domain")))
         .unionByName(counts(stg_events, "score_quality_status", F.col("score_quality_status")))
-        .orderBy("column_name", F.desc("n"), "value")
+        .orderBy(F.asc_nulls_last("column_name"), F.desc_nulls_last("n"), F.asc_nulls_last("value"))
     )
 
 
@@ -97,7 +97,7 @@ def unmapped_sessions(stg_sessions: DataFrame, stg_crosswalk: DataFrame) -> Data
     """Sorted session codes that no crosswalk row names."""
     codes = stg_sessions.select("session_id").where(F.col("session_id").isNotNull()).distinct()
     linked = stg_crosswalk.select("session_id").where(F.col("session_id").isNotNull())
-    return codes.join(linked, "session_id", "left_anti").orderBy("session_id")
+    return codes.join(linked, "session_id", "left_anti").orderBy(F.asc_nulls_last("session_id"))
 
 
 def multi_link_sessions(stg_crosswalk: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def multi_link_sessions(stg_crosswalk: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .orderBy("session_id")
+        .orderBy(F.asc_nulls_last("session_id"))
     )
 
 
@@ -120,7 +120,7 @@ def orphan_keys(stg_learners: DataFrame, stg_sessions: DataFrame, stg_events: Da
     return (
         orphans("learner_id", "learner_id", stg_learners)
         .unionByName(orphans("session_id", "session_id", stg_sessions))
-        .orderBy("key_name", "key_value")
+        .orderBy(F.asc_nulls_last("key_name"), F.asc_nulls_last("key_value"))
     )
 
 
@@ -129,7 +129,7 @@ def date_format_counts(events: DataFrame) -> DataFrame:
     return (
         events.groupBy(fn.date_format_label("assessment_date").alias("date_format"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "date_format")
+        .orderBy(F.desc_nulls_last("n"), F.asc_nulls_last("date_format"))
     )
 
 
@@ -181,7 +181,7 @@ def exclusion_funnel(stg_learners: DataFrame, stg_crosswalk: DataFrame, stg_even
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "reason")
+        .orderBy(F.desc_nulls_last("n"), F.asc_nulls_last("reason"))
     )
 
 

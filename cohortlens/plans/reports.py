@@ -65,7 +65,7 @@ def status_matrix(mart: DataFrame) -> DataFrame:
         .pivot("monitor_status", list(config.STATUS_DISPLAY_ORDER))
         .agg(F.count(F.lit(1)))
         .na.fill(0, list(config.STATUS_DISPLAY_ORDER))
-        .orderBy("competency_domain")
+        .orderBy(F.asc_nulls_last("competency_domain"))
     )
 
 
@@ -74,9 +74,10 @@ def follow_up_list(mart: DataFrame) -> DataFrame:
     flagged = mart.where(F.col("monitor_status").isin("monitor", "strength"))
     return flagged.select(*FOLLOW_UP_COLUMNS).orderBy(
         F.when(F.col("monitor_status") == "monitor", 0).otherwise(1),
-        "gap_from_cohort_median_pct",
-        "learner_id",
-        "competency_domain",
+        # Rounded as in the status rule, so gaps equal but for binary noise tie on learner.
+        F.round("gap_from_cohort_median_pct", config.GAP_ROUND_DIGITS).asc_nulls_last(),
+        F.asc_nulls_last("learner_id"),
+        F.asc_nulls_last("competency_domain"),
     )
 
 
@@ -99,7 +100,7 @@ def score_quality_counts(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("score_quality_status")
         .agg(F.count(F.lit(1)).alias("event_count"))
-        .orderBy(F.desc("event_count"), "score_quality_status")
+        .orderBy(F.desc_nulls_last("event_count"), F.asc_nulls_last("score_quality_status"))
     )
 
 
@@ -135,7 +136,7 @@ def coverage_reasons(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy(coverage_reason().alias("reason"))
         .agg(F.count(F.lit(1)).alias("event_count"))
-        .orderBy(F.desc("event_count"), "reason")
+        .orderBy(F.desc_nulls_last("event_count"), F.asc_nulls_last("reason"))
     )
 
 
@@ -148,7 +149,7 @@ def cohort_median_scores(
     return (
         median(pairs, ["cohort_year"], "learner_avg_score_pct", "median_score_pct", "learner_domain_pairs")
         .select("cohort_year", "learner_domain_pairs", "median_score_pct")
-        .orderBy("cohort_year")
+        .orderBy(F.asc_nulls_last("cohort_year"))
     )
 
 

@@ -41,7 +41,7 @@ def normalize_code(c: ColumnOrName) -> Column:
 
 def clean_entity_id(c: ColumnOrName) -> Column:
     """An entity ID stripped, upper-cased and cleared of hyphens (the input of ``canonical_entity_id``)."""
-    return F.regexp_replace(F.upper(strip_text(c)), "-", "")
+    return F.replace(F.upper(strip_text(c)), F.lit("-"), F.lit(""))
 
 
 def canonical_entity_id(
@@ -135,22 +135,25 @@ def canonicalize_label(
     return F.coalesce(F.try_element_at(lookup, key), stripped)
 
 
-def _two_digit_year_date(stripped: Column, pivot: int) -> Column:
-    month = F.regexp_extract(stripped, US_SHORT_DATE_PATTERN, 1)
-    day = F.regexp_extract(stripped, US_SHORT_DATE_PATTERN, 2)
-    yy = F.regexp_extract(stripped, US_SHORT_DATE_PATTERN, 3).cast("int")
-    year = F.when(yy + 2000 >= pivot, yy + 1900).otherwise(yy + 2000)
-    text = F.concat_ws("-", year.cast("string"), month, day)
-    return F.try_to_date(text, "yyyy-M-d")
+def _iso_text(year: Column, month: Column, day: Column) -> Column:
+    return F.concat_ws("-", year, month, day)
 
 
 def date_candidates(stripped: ColumnOrName, pivot: int = config.TWO_DIGIT_YEAR_PIVOT) -> tuple[Column, Column, Column]:
     """The date a stripped text names under each of the three formats (NULL where it does not
-    match the whole text or names no real calendar date), in the order they are tried."""
+    match the whole text or names no real calendar date), in the order they are tried.
+
+    Each format is recognised by its pattern, rewritten as ``yyyy-m-d`` and read by a date cast,
+    which rejects impossible dates such as February 30 without a formatter per row.
+    """
     s = _col(stripped)
-    iso = F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
-    us_long = F.when(s.rlike(US_LONG_DATE_PATTERN), F.try_to_date(s, "M/d/yyyy"))
-    us_short = F.when(s.rlike(US_SHORT_DATE_PATTERN), _two_digit_year_date(s, pivot))
+    iso = F.when(s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
+    parts = F.split(s, "/")
+    month, day, year = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    us_long = F.when(s.rlike(US_LONG_DATE_PATTERN), _iso_text(year, month, day).try_cast("date"))
+    yy = year.try_cast("int")
+    full_year = F.when(yy + 2000 >= pivot, yy + 1900).otherwise(yy + 2000).cast("string")
+    us_short = F.when(s.rlike(US_SHORT_DATE_PATTERN), _iso_text(full_year, month, day).try_cast("date"))
     return iso, us_long, us_short
 
 

@@ -10,16 +10,34 @@ from pyspark.sql import functions as F
 from cohortlens import config
 
 
+_FOOTER_COUNTS: dict[tuple, int] = {}
+
+
+def _file_signature(spark, files: list[str]) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        sig.append((f, int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sig)
+
+
 def row_count_bound(df: DataFrame) -> int:
     """An upper bound of ``df``'s rows that is cheap to get.
 
     For a DataFrame read from Parquet files it is the files' row count, which Spark answers from
-    the file footers without reading any column; otherwise the DataFrame is counted.
+    the file footers without reading any column (remembered per file, length and modification
+    time); otherwise the DataFrame is counted.
     """
     files = df.inputFiles()
     if files and all(f.endswith(".parquet") or "/part-" in f for f in files):
         try:
-            return df.sparkSession.read.parquet(*files).count()
+            key = _file_signature(df.sparkSession, files)
+            if key not in _FOOTER_COUNTS:
+                _FOOTER_COUNTS[key] = df.sparkSession.read.parquet(*files).count()
+            return _FOOTER_COUNTS[key]
         except Exception:
             pass
     return df.count()

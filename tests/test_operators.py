@@ -12,7 +12,7 @@ import statistics
 from cohortlens.operators.dedup import latest_record, source_variants
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.grid import expand_categories
-from cohortlens.operators.quantiles import approx_median, exact_median
+from cohortlens.operators.quantiles import approx_median, distributed_median, exact_median
 
 
 def test_exact_median_matches_brute_force(spark):
@@ -25,15 +25,20 @@ def test_exact_median_matches_brute_force(spark):
     rows += [(None, 0.1), (None, 0.3)]
     rows += [("nulls", None), ("g1", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", num_partitions=6).collect()}
     groups: dict = {}
     for g, v in rows:
         if v is not None:
             groups.setdefault(g, []).append(v)
-    assert set(got) == set(groups)
-    for g, vals in groups.items():
-        assert got[g][1] == len(vals)
-        assert abs(got[g][0] - statistics.median(vals)) < 1e-12, g
+    for result in (
+        distributed_median(df, ["g"], "v", num_partitions=6),
+        exact_median(df, ["g"], "v", group_buffer_limit=100),  # the hot group forces the distributed path
+        exact_median(df, ["g"], "v"),  # every group fits one buffer
+    ):
+        got = {r.g: (r.median, r.n) for r in result.collect()}
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            assert got[g][1] == len(vals)
+            assert abs(got[g][0] - statistics.median(vals)) < 1e-12, g
 
 
 def test_exact_median_even_count(spark):

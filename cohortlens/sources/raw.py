@@ -81,15 +81,16 @@ def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFra
 
     A file written as a single row group is scanned by one task, however many cores there are, so
     the per-row cleansing that follows would run on one core. When the input is below
-    ``cores x spark.sql.files.maxPartitionBytes`` its rows are hashed (over all columns) to
-    ``cores`` partitions right after the scan: as even as round-robin, deterministic on retry
-    without round-robin's local sort. Larger inputs already scan as at least one full wave of
-    tasks and are left exactly as read, so this never adds a shuffle at scale.
+    ``cores x spark.sql.files.maxPartitionBytes`` its rows are hashed on the first column (the
+    record's ID) to ``cores`` partitions right after the scan: deterministic on retry without
+    round-robin's local sort, and only that one column is added to what the scan must read.
+    Larger inputs already scan as at least one full wave of tasks and are left exactly as read,
+    so this never adds a shuffle at scale.
     """
     cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
     if cores > 1 and input_bytes(spark, path) < cores * split:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores, F.xxhash64(df.columns[0]))
     return df
 
 

@@ -80,7 +80,8 @@ def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     """Spread an input that is smaller than one wave of scan tasks over every core.
 
     A file written as a single row group is scanned by one task, however many cores there are, so
-    the per-row cleansing that follows would run on one core. When the input is below
+    the per-row cleansing that follows would run on one core. When the input is at least
+    ``spark.sql.files.openCostInBytes`` and below
     ``cores x spark.sql.files.maxPartitionBytes`` its rows are hashed on the first column (the
     record's ID) to ``cores`` partitions right after the scan: deterministic on retry without
     round-robin's local sort, and only that one column is added to what the scan must read.
@@ -89,7 +90,10 @@ def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     """
     cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    if cores > 1 and input_bytes(spark, path) < cores * split:
+    # Below the cost Spark charges for opening a file, one task is cheaper than a shuffle.
+    floor = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4MB"))
+    size = input_bytes(spark, path)
+    if cores > 1 and floor <= size < cores * split:
         return df.repartition(cores, F.xxhash64(df.columns[0]))
     return df
 

@@ -1,4 +1,4 @@
-"""The seven result sets a reviewer's dashboard shows, computed from a stored model."""
+"""The seven result sets the programme dashboard shows, computed from a stored model."""
 
 from __future__ import annotations
 

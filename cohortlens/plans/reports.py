@@ -1,4 +1,4 @@
-"""Reviewer reports drawn from the fact and the mart.
+"""Programme reports drawn from the fact and the mart.
 
 Each report is a small aggregation of a model table: conditional counts in one pass, grouped
 counts with map-side combining, and sorts only on already-aggregated rows. Medians use the

@@ -44,6 +44,11 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    # Edges are distinct, so their number and the sum of their hashes tell two edge lists apart.
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(
     edges: DataFrame,
     src: str = "src",
@@ -57,12 +62,13 @@ def connected_components(
             F.col("u").isNotNull() & F.col("v").isNotNull()
         )
     ))
+    before = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = cut_lineage(_canonical(_small_star(_canonical(_large_star(current)))))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        state, current = _fingerprint(nxt), nxt
+        if state == before:
             break
+        before = state
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sym = _symmetric(current)

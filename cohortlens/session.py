@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins and partition counts from
 # runtime sizes, splits skewed join partitions, and UTC keeps dates stable across executors.
@@ -21,7 +20,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Case mapping through the JVM instead of ICU: the same result for these keys, ~10x faster.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -36,26 +34,18 @@ def build_session(master: str | None = None, app_name: str = "cohortlens", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state, as the cluster names it.
+    """The shared folder for intermediate tables and job state, as the cluster names it.
 
-    It is the SparkContext checkpoint folder, or else the ``spark.checkpoint.dir`` setting. Jobs
-    that cut lineage or keep progress need it; there is no machine-local fallback.
+    It is the SparkContext checkpoint folder, or else the ``spark.checkpoint.dir`` setting. A
+    session with neither keeps them beside its tables, in the warehouse folder, which every
+    executor can reach as well.
     """
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster to share with: a fresh folder of its own is
-        # as durable as the session itself.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-    )
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -63,11 +53,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame, purpose: str = "rows") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder now and continue from the stored rows.
 
-    Later stages read the checkpoint instead of recomputing the plan, and a lost executor costs
-    a re-read rather than a recomputation from the sources.
+    Later stages read the Parquet files, only the columns they need, instead of recomputing the
+    plan, and a lost executor costs a re-read rather than a recomputation from the sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import sequence_packing, source_mixing, url_filter
+from cohortlens.llm import collision_search, quality_classifier, sequence_packing, source_mixing, url_filter, vector_dedup
 
 # Host, path and verdict of each rule.
 URL_RULES = (
@@ -23,6 +23,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 SOURCE_SHARE = 1.5
 MAX_REPEATS = 2.0
+QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return sequence_packing.pack_documents(documents, tokenizer_file(), payload=checksum)
+
+
+def _id_remainder(column: str, divisor: int) -> Column:
+    return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(divisor))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labels of four fifths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.train(documents, labels.where(_id_remainder("doc_id", 5) != 0))
+    scored = quality_classifier.score_quality(documents, model)
+    return scored.select(
+        "doc_id",
+        (_id_remainder("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= QUALITY_THRESHOLD, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return collision_search.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, k=5)
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, component and whether it is kept, for every vector, at a cosine of 0.95 or more."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_dedup.near_duplicate_vectors(embeddings, threshold=0.95)

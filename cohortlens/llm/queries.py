@@ -11,7 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import collision_search, quality_classifier, sequence_packing, source_mixing, url_filter, vector_dedup
+from cohortlens.llm import (
+    collision_search,
+    minhash_dedup,
+    quality_classifier,
+    sequence_packing,
+    source_mixing,
+    url_filter,
+    vector_dedup,
+)
 
 # Host, path and verdict of each rule.
 URL_RULES = (
@@ -87,3 +95,9 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links, component and whether it is kept, for every vector, at a cosine of 0.95 or more."""
     embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return vector_dedup.near_duplicate_vectors(embeddings, threshold=0.95)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles, component and whether it is kept, for every document, at a similarity of 0.75 or more."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return minhash_dedup.near_duplicate_documents(documents, percent=75)

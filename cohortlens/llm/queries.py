@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import (
     collision_search,
+    line_dedup,
     minhash_dedup,
     quality_classifier,
     sequence_packing,
@@ -101,3 +102,9 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingles, component and whether it is kept, for every document, at a similarity of 0.75 or more."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return minhash_dedup.near_duplicate_documents(documents, percent=75)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 50 words or more that an earlier document or line has already."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.delete_repeated_runs(documents, min_words=line_dedup.MIN_WORDS)

@@ -18,6 +18,7 @@ from cohortlens.llm import (
     quality_classifier,
     sequence_packing,
     source_mixing,
+    suffix_tree_lm,
     url_filter,
     vector_dedup,
 )
@@ -108,3 +109,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of 50 words or more that an earlier document or line has already."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.delete_repeated_runs(documents, min_words=line_dedup.MIN_WORDS)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every text under a language model learned from six sevenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = suffix_tree_lm.score_texts(documents, _id_remainder("doc_id", 7) != 2)
+    return scored.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")

@@ -9,9 +9,10 @@ candidates. At a similarity of 0.75 a pair agrees in none of the 30 bands once i
 2. Every candidate is compared with the first document of its bucket, on full sets.
 3. What is linked forms components. Two documents of one component needn't be compared any more, so a group
    of thousands of near copies costs about one comparison each.
-4. Buckets that still hold several components are searched for links between them. A pair can only be
-   similar enough if it shares one of the rarest quarter of its shingles, in whatever order of rarity. So
-   documents that have no more than a widespread passage in common aren't paired, and no link is lost.
+4. Buckets that still hold several components are searched for links between them. Copies of one lost original can
+   resemble each other at 0.6 without a link, so there may be many such pairs. What resembles its bucket's first at
+   0.35 makes a family, and families are compared in pairs of blocks of bounded size, inside the tasks. Blocks of one
+   component aren't compared with each other. Only pairs of a bucket across families are listed one by one.
 
 Defined results: NULL, empty and blank texts have no shingles and link with nothing; fewer than five
 words are one shingle; repeated rows of an ID count as one document, and of different texts under one ID
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.llm.vectors import first_members
 from cohortlens.llm.words import lower_words, word_hashes
 from cohortlens.operators.graph import connected_components
 from cohortlens.session import cut_lineage
@@ -36,7 +38,9 @@ SHINGLE_WORDS = 5
 ORDERS = 60
 BAND_VALUES = 4
 DOCUMENTS_AT_ONCE = 64
-RARITY_BITS = 20
+FAMILY_PERCENT = 35
+BLOCK_DOCUMENTS = 256
+COLUMNS_AT_ONCE = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(3).integers(0, 1 << 63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,50 +105,76 @@ def _hash_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": [shingles(t).tobytes() for t in part["text"]]})
 
 
-def _rarity_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for batch in batches:
-        for raw in batch["shingles"]:
-            np.add.at(counts, np.frombuffer(raw, np.uint64) >> np.uint64(64 - RARITY_BITS), 1)
-    cells = np.flatnonzero(counts)
-    yield pd.DataFrame({"cell": cells, "n": counts[cells]})
-
-
-def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
-    """``members`` (with ``id`` and ``shingles``) once for each of the shingles of which similar documents share one."""
-    cells = members.select("shingles").mapInPandas(_rarity_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    # The table has 2 ** RARITY_BITS numbers at most.
-    rows = cells.toPandas()
-    counts = np.zeros(1 << RARITY_BITS, np.int64)
-    counts[rows["cell"].to_numpy(np.int64)] = rows["n"]
-    rarity = members.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def rarest(sets: pd.Series) -> pd.Series:
-        found = []
-        for raw in sets:
-            values = np.frombuffer(raw, np.uint64)
-            order = np.lexsort((values, rarity.value[values >> np.uint64(64 - RARITY_BITS)]))
-            found.append(values[order[: len(values) - -(-percent * len(values) // 100) + 1]].view(np.int64))
-        return pd.Series(found)
-
-    return members.withColumn("shingle", F.explode(rarest("shingles"))).drop("shingles")
-
-
 @F.pandas_udf(T.LongType())
 def _common(left: pd.Series, right: pd.Series) -> pd.Series:
     read = lambda raw: np.frombuffer(raw, np.uint64)
     return pd.Series([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in zip(left, right, strict=True)], dtype="int64")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` with the number of common shingles and the sum of their set sizes."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    common = pairs.join(left, "a").join(right, "b").select(
+    return pairs.join(left, "a").join(right, "b").select(
         "a", "b", _common("left", "right").alias("common"), ((F.length("left") + F.length("right")) / 8).alias("both")
     )
-    return common.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b")
+
+
+def _at_least(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of every two sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What one set alone has is common to nothing but itself.
+    owner, column = owner[n[column] > 1], column[n[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [low, low + COLUMNS_AT_ONCE])
+        if a < b:
+            held = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
+            held[owner[a:b], column[a:b] - low] = 1
+            common += held @ held.T
+    sizes = np.array([len(s) for s in sets])
+    common[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return common.astype(np.int64)
+
+
+def _family_links(members: DataFrame, sets: DataFrame, percent: int, id_type: str) -> DataFrame:
+    """Links inside families; ``members``: ``(id, component, family)``."""
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("n"))
+    # Large components fill blocks of their own, the others share blocks.
+    own = F.when(F.col("n") >= BLOCK_DOCUMENTS, F.col("component"))
+    shares = sizes.withColumn("own", own).groupBy("family", "own").agg(F.sum("n").alias("all"), F.count("*").alias("components"))
+    shares = cut_lineage(shares.withColumn("parts", F.ceil(F.col("all") / BLOCK_DOCUMENTS).cast("int")), "family-shares")
+    blocks = shares.select("family", "own", "components", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    block = F.struct(F.col("own").isNotNull().alias("alone"), "own", "part")
+    blocks = blocks.select("family", "components", "own", block.alias("block"))
+    others = blocks.select("family", F.col("own").alias("other_own"), F.col("block").alias("other"))
+    pairs = blocks.join(others, "family").where(
+        (F.col("block") <= F.col("other")) & ~F.coalesce(F.col("own") == F.col("other_own"), F.lit(False))
+        & ((F.col("components") > 1) | (F.col("block") != F.col("other")))
+    ).select("family", F.array_distinct(F.array("block", "other")).alias("sides"), F.xxhash64("family", "block", "other").alias("pair"))
+    pairs = pairs.select("family", "pair", F.explode("sides").alias("block"))
+    dealt = members.join(sizes, ["family", "component"]).withColumn("own", own).join(
+        shares.select("family", F.col("own").alias("share"), "parts"), "family"
+    ).where(F.col("own").eqNullSafe(F.col("share")))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")
+    dealt = dealt.select("family", "id", F.struct(F.col("own").isNotNull().alias("alone"), "own", part).alias("block"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        held = [np.frombuffer(raw, np.uint64) for raw in group["shingles"]]
+        common, size = common_counts(held), np.array([len(s) for s in held])
+        first = first_members(100 * common >= percent * (size[:, None] + size - common))
+        ids, linked = group["id"].to_numpy(), np.flatnonzero(first != np.arange(len(first)))
+        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
+
+    found = dealt.join(pairs, ["family", "block"]).select("pair", "id").join(sets, "id")
+    return found.groupBy("pair").applyInPandas(compare, f"a {id_type}, b {id_type}")
 
 
 def near_duplicate_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -170,20 +200,22 @@ def near_duplicate_documents(documents: DataFrame, doc_id: str = "doc_id", text:
         given.join(candidates, "id", "left_semi").mapInPandas(_hash_sets, f"id {id_type}, shingles binary").dropDuplicates(["id"]),
         "shingle-sets",
     )
-    links = cut_lineage(_linked(stars, sets, percent), "leader-links")
+    compared = cut_lineage(_compared(stars, sets), "compared-leaders")
+    links = _at_least(compared, percent)
     components = cut_lineage(connected_components(links, "a", "b"), "components")
-    placed = buckets.join(components, buckets["id"] == components["node"], "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    searched = placed.join(open_keys.select("key"), "key", "left_semi").select("id", "n", "component").distinct()
-    rare = cut_lineage(_rare_shingles(cut_lineage(searched.join(sets, "id"), "open-sets"), percent), "rare-shingles")
-    open_shingles = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = cut_lineage(rare.join(open_shingles.where("low < high").select("shingle"), "shingle", "left_semi"), "open-shingles")
-    right = left.select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("other"))
-    crossing = left.join(right, "shingle").where((F.col("component") < F.col("other")) & close(F.col("n"), F.col("b_n")))
-    rest = crossing.select(F.col("id").alias("a"), "b").distinct()
-    more = cut_lineage(_linked(cut_lineage(rest, "crossing-pairs"), sets, percent), "crossing-links")
+    families = cut_lineage(connected_components(_at_least(compared, FAMILY_PERCENT), "a", "b"), "families")
+    placed = candidates.join(components.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id", "left")
+    placed = cut_lineage(placed.select("id", F.coalesce("component", "id").alias("component"), F.coalesce("family", "id").alias("family")), "placed")
+    open_families = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    more = _family_links(cut_lineage(placed.join(open_families.select("family"), "family"), "open-families"), sets, percent, id_type)
+    located = buckets.select("key", "id", "n").join(placed.select("id", "family"), "id")
+    open_keys = located.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    left = cut_lineage(located.join(open_keys.select("key"), "key"), "open-buckets")
+    right = left.select("key", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("family").alias("other"))
+    crossing = left.join(right, "key").where((F.col("family") < F.col("other")) & close(F.col("n"), F.col("b_n")))
+    crossing = cut_lineage(crossing.select(F.col("id").alias("a"), "b").distinct(), "crossing-pairs")
+    more = cut_lineage(more.unionByName(_at_least(_compared(crossing, sets), percent)), "further-links")
     components = connected_components(links.unionByName(more), "a", "b")
     found = classes.join(components, classes["first"] == components["node"], "left")
     component = F.coalesce("component", "first", "id")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.vectors import unit_rows, usable_vectors
+from cohortlens.llm.vectors import first_members, unit_rows, usable_vectors
 from cohortlens.operators.graph import connected_components
 from cohortlens.session import cut_lineage
 
@@ -46,17 +46,6 @@ _EDGES = "u long, v long, sim double, linked boolean"
 log = logging.getLogger(__name__)
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first member of each row's connected component."""
-    root = np.arange(len(linked))
-    reach = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        lower = np.where(reach, root, len(root)).min(axis=1)
-        if (lower == root).all():
-            return root
-        root = lower
-
-
 def _compare(ids: np.ndarray, rows: np.ndarray, floors: np.ndarray, threshold: float, keep: int) -> list[tuple[np.ndarray, ...]]:
     """A group's best pairs above each member's floor, and one link per member to its component's first."""
     sims = rows @ rows.T
@@ -67,7 +56,7 @@ def _compare(ids: np.ndarray, rows: np.ndarray, floors: np.ndarray, threshold: f
     best = np.argpartition(-sims, keep - 1, axis=1)[:, :keep]
     top = np.take_along_axis(sims, best, axis=1)
     u, k = np.nonzero(top > floors[:, None])
-    root = _roots(linked) if linked.any() else np.arange(len(ids))
+    root = first_members(linked) if linked.any() else np.arange(len(ids))
     bound = np.flatnonzero(root != np.arange(len(ids)))
     return [
         (ids[u], ids[best[u, k]], top[u, k], np.zeros(len(u), bool)),

@@ -26,3 +26,14 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
 
 def block_of(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def first_members(linked: np.ndarray) -> np.ndarray:
+    """The first member of each row's connected component."""
+    root = np.arange(len(linked))
+    reach = linked | np.eye(len(linked), dtype=bool)
+    while True:
+        lower = np.where(reach, root, len(root)).min(axis=1)
+        if (lower == root).all():
+            return root
+        root = lower

@@ -125,11 +125,3 @@ SOURCES: dict[str, tuple[str, ...]] = {
 
 # Separator of the raw-variant lists in the dimensions.
 VARIANT_SEPARATOR = "; "
-
-# Largest group whose values an exact median may hold in one aggregation buffer; larger groups
-# use the distributed selection.
-MEDIAN_GROUP_BUFFER_LIMIT = 1_000_000
-
-# Largest number of rows a side may have to be broadcast to every task. Sides are counted
-# before they are broadcast; larger ones take a shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -1,8 +1,8 @@
 """Named jobs over a folder of raw sources: each takes (spark, folder) and returns a DataFrame.
 
 The folder holds ``learners``, ``curricular_experiences``, ``competency_crosswalk`` and
-``assessment_events`` as ``<name>.parquet``. Jobs that store tables write under the session's
-checkpoint folder (``spark.checkpoint.dir``), which every executor can reach.
+``assessment_events`` as ``<name>.parquet``. Jobs that store the model keep it in one place
+per source folder (``model_home``), where later sessions find it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans import build, dashboard, dimensions, facts, profile, reports, staging
 from cohortlens.plans.model import AssessmentModel
-from cohortlens.session import checkpoint_root, scratch_folder
 from cohortlens.sources import store
 from cohortlens.sources.raw import read_source, read_sources
 
@@ -33,15 +32,18 @@ def read_raw_assessment_events(spark: SparkSession, folder: str) -> DataFrame:
     return _raw(spark, folder, "assessment_events")
 
 
-def build_assessment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """A fresh complete build of the model into a new folder; its table row counts."""
-    return build.build_assessment_model(spark, folder, scratch_folder(spark, "assessment-model"))
+def model_home(spark: SparkSession, folder: str) -> str:
+    """Where the model built from ``folder`` is kept, the same in every session.
 
+    It lies in the folder that the setting ``spark.cohortlens.models`` names, or else in the warehouse.
+    """
+    models = spark.conf.get("spark.cohortlens.models", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_models"
+    return f"{models}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
-def model_home(spark: SparkSession, folder: str) -> str:
-    """The stable output folder of the model built from ``folder``."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/assessment-models/{digest}"
+
+def build_assessment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A complete build that replaces the stored model of ``folder``; its table row counts."""
+    return build.build_assessment_model(spark, folder, model_home(spark, folder))
 
 
 def rebuild_if_absent(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +59,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_model_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the thirteen tables to a new folder as one atomically published set."""
-    model = _model(spark, folder).materialize()
-    return store.write_model_tables(spark, model.tables(), scratch_folder(spark, "model-tables"))
+    """Store the thirteen tables as one set that replaces the stored model of ``folder`` at once."""
+    model = _model(spark, folder)
+    return store.write_model_tables(spark, model.tables(), model_home(spark, folder), stored=model.continue_from)
 
 
 # Cleansing lookups
@@ -214,7 +216,7 @@ def progression_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder).materialize()
+    m = _model(spark, folder)
     return reports.kpi_summary(m.dim_learner, m.mart, m.fact)
 
 
@@ -250,12 +252,17 @@ def coverage_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coverage_reasons(_model(spark, folder).fact)
 
 
+def _labelled_scores(spark: SparkSession, folder: str) -> DataFrame:
+    # The pairs with evidence, as the mart has them: it leaves pairs without a label unscored.
+    return _model(spark, folder).scores.where("competency_domain IS NOT NULL")
+
+
 def cohort_median_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_median_scores(_model(spark, folder).mart)
+    return reports.cohort_median_scores(_labelled_scores(spark, folder))
 
 
 def approx_cohort_median_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_cohort_median_scores(_model(spark, folder).mart)
+    return reports.approx_cohort_median_scores(_labelled_scores(spark, folder))
 
 
 def cohort_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +278,7 @@ def session_evidence_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def competency_evidence_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder).materialize()
+    m = _model(spark, folder)
     return reports.competency_evidence_summary(
         m.dim_competency, m.stg_crosswalk, m.expanded_events, m.scores, m.benchmarks
     )
@@ -279,10 +286,10 @@ def competency_evidence_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
     """The seven dashboard result sets from the stored model of ``folder`` (built first when
-    absent), as (result_set, row_count)."""
+    absent), as (result_set, row)."""
     out = model_home(spark, folder)
     build.rebuild_if_absent(spark, folder, out)
-    return dashboard.dashboard_summary(dashboard.refresh_dashboard_data(spark, out))
+    return dashboard.as_one_table(dashboard.refresh_dashboard_data(spark, out))
 
 
 # Profiling
@@ -357,7 +364,7 @@ def repeated_event_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_findings_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder).materialize()
+    m = _model(spark, folder)
     return profile.quality_findings_summary(m.raw_learners, m.raw_sessions, m.raw_crosswalk, m.raw_events,
                                             m.dim_learner, m.fact, m.mart)
 

@@ -1,109 +1,29 @@
-"""Joins whose strategy is chosen from a measured size, and the lookup joins of the fact."""
+"""The lookup joins of the fact: they add a flag or a count and never multiply rows.
 
-from __future__ import annotations
+How a side travels is left to Spark, which broadcasts it below its byte threshold and otherwise
+shuffles both sides and splits skewed partitions.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens import config
-
-
-_FOOTER_COUNTS: dict[tuple, int] = {}
-
-
-def _file_signature(spark, files: list[str]) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for f in sorted(files):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        sig.append((f, int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sig)
-
-
-def row_count_bound(df: DataFrame) -> int:
-    """An upper bound of ``df``'s rows that is cheap to get.
-
-    For a DataFrame read from Parquet files it is the files' row count, which Spark answers from
-    the file footers without reading any column (remembered per file, length and modification
-    time); otherwise the DataFrame is counted.
-    """
-    files = df.inputFiles()
-    if files and all(f.endswith(".parquet") or "/part-" in f for f in files):
-        try:
-            key = _file_signature(df.sparkSession, files)
-            if key not in _FOOTER_COUNTS:
-                _FOOTER_COUNTS[key] = df.sparkSession.read.parquet(*files).count()
-            return _FOOTER_COUNTS[key]
-        except Exception:
-            pass
-    return df.count()
-
-
-def broadcast_if_small(
-    df: DataFrame,
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bound: DataFrame | None = None,
-) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
-
-    The rows are counted first, so a side is broadcast only with a proven size. ``bound`` may
-    name a table whose row count bounds ``df``'s from above (the raw source of a dimension),
-    which Parquet answers from file footers without computing ``df``. A larger side is left to
-    a shuffle join, where adaptive execution splits skewed partitions.
-    """
-    n = row_count_bound(bound) if bound is not None else df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bound: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``big`` to a lookup table that is unique on ``on``; rows of ``big`` never multiply.
-
-    The lookup side is broadcast when its counted size allows, else both sides shuffle on the key.
-    """
-    return big.join(broadcast_if_small(small, limit, bound), on=on, how=how)
-
 
-def flag_missing(
-    df: DataFrame,
-    keys: DataFrame,
-    key: str,
-    flag: str,
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``df[key]`` is NULL or absent from ``keys[key]``.
 
     ``keys`` is reduced to its distinct non-NULL keys first, so duplicates never multiply rows.
     """
     marker = f"__{flag}_hit"
     present = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(marker, F.lit(True))
-    joined = lookup_join(df, present, key, "left", limit, bound)
-    return joined.withColumn(flag, F.col(marker).isNull()).drop(marker)
+    return df.join(present, key, "left").withColumn(flag, F.col(marker).isNull()).drop(marker)
 
 
-def count_matches(
-    df: DataFrame,
-    other: DataFrame,
-    key: str,
-    out: str,
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def count_matches(df: DataFrame, other: DataFrame, key: str, out: str) -> DataFrame:
     """Add ``out``: how many ``other`` rows share ``df[key]`` (0 when none or NULL).
 
     ``other`` is aggregated to one row per key before the join, so ``df`` keeps its grain.
     """
     counts = other.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    joined = lookup_join(df, counts, key, "left", limit, bound)
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
+    return df.join(counts, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))

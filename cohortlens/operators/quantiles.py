@@ -1,13 +1,11 @@
 """Exact and approximate medians per group that never gather a group into one task.
 
 ``median`` in Spark SQL keeps every value of a group in one aggregation buffer, which fails when
-one group (a cohort, say) holds billions of values. ``exact_median`` counts the groups first and
-uses that aggregate only when the largest group is proven small. Otherwise ``distributed_median``
-range-partitions the values by (group, value, row hash), so a large group is spread over many
-tasks in sorted runs. Each task reports how many values of each group it holds; prefix sums over
-those small counts give every value its global rank within its group; the one or two middle
-ranks are then selected and averaged. Memory per task is bounded by its partition, whatever the
-group sizes.
+one group (a cohort, say) holds billions of values. ``exact_median`` range-partitions the values by
+(group, value, row hash) instead, so a large group is spread over many tasks in sorted runs. Each
+task reports how many values of each group it holds; prefix sums over those small counts give every
+value its global rank within its group; the one or two middle ranks are then selected and averaged.
+Memory per task is bounded by its partition, whatever the group sizes.
 """
 
 from __future__ import annotations
@@ -17,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens import config
 from cohortlens.session import cut_lineage
 
+ROWS_PER_PARTITION = 1_000_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
@@ -41,52 +39,23 @@ def exact_median(
     value_col: str,
     median_col: str = "median",
     count_col: str = "n",
-    num_partitions: int | None = None,
-    broadcast_limit: int = config.BROADCAST_ROW_LIMIT,
-    group_buffer_limit: int = config.MEDIAN_GROUP_BUFFER_LIMIT,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Exact median of ``value_col`` per group, with the number of non-NULL values.
 
     For an even count the median is the mean of the two middle values (0.1, 0.2, 0.4, 0.9 give
-    0.3). Groups with no non-NULL value are absent. The groups are counted first: when no group
-    has more than ``group_buffer_limit`` values, Spark's exact ``median`` aggregate holds each
-    group in one buffer of proven size; otherwise the distributed selection runs.
+    0.3). Groups with no non-NULL value are absent. The sorted values are stored in the shared
+    folder, so the counting pass and the selecting pass see identical partitions even if an
+    executor is lost in between.
     """
-    v = F.col(value_col)
-    largest = df.where(v.isNotNull()).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).agg(
-        F.max("__n")
-    ).first()[0]
-    if largest is None or largest <= group_buffer_limit:
-        return df.where(v.isNotNull()).groupBy(*group_cols).agg(
-            F.median(v).alias(median_col), F.count(v).alias(count_col)
-        )
-    return distributed_median(df, group_cols, value_col, median_col, count_col, num_partitions, broadcast_limit)
-
-
-def distributed_median(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    median_col: str = "median",
-    count_col: str = "n",
-    num_partitions: int | None = None,
-    broadcast_limit: int = config.BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Exact median per group by range-partitioned selection; no group is held in one task.
-
-    The sorted values are checkpointed to the session's checkpoint folder, so the counting pass
-    and the selecting pass see identical partitions even if an executor is lost in between.
-    """
-    spark = df.sparkSession
     groups = list(group_cols)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A hash of the whole input row breaks ties, so even a group whose values are all equal is
     # spread over many range partitions instead of landing in one task.
     values = df.select(
         *groups, F.col(value_col).alias("__v"), F.xxhash64(*df.columns).alias("__tie")
     ).where(F.col("__v").isNotNull())
-    # An explicit partition count keeps adaptive execution from merging partitions, so partition
-    # numbers and positions inside them are stable.
+    # The number of partitions follows the number of values.
+    parts = 1 + values.count() // rows_per_partition
     ranged = values.repartitionByRange(parts, *groups, "__v", "__tie").sortWithinPartitions(
         *groups, "__v", "__tie"
     )
@@ -109,10 +78,7 @@ def distributed_median(
         (F.sum("__run").over(by_group) - F.col("__run")).alias("__before"),
         F.sum("__run").over(Window.partitionBy(*groups)).alias("__n"),
     )
-    runs_small = runs.count() <= broadcast_limit
-    keyed = null_safe_join(
-        indexed, F.broadcast(runs) if runs_small else runs, ["__part", *groups]
-    )
+    keyed = null_safe_join(indexed, runs, ["__part", *groups])
     rank = F.col("__before") + (F.col("__pos") - F.col("__first")) + 1
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.model import AssessmentModel
 from cohortlens.sources import store
-from cohortlens.sources.raw import read_sources
 
 
 def build_assessment_model(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Read, stage, conform, flag and benchmark the sources; store the thirteen tables as a new
     complete build under ``out_dir``; return (table_name, row_count) counted from storage.
 
-    The flagged events and the mart are checkpointed first, so writing the fact, the mart and
-    the tables before them never recomputes the joins. A malformed delivery date fails the build
-    before its manifest is written, so no partial build is ever published.
+    Each table is stored once and read back for the tables made from it. A malformed delivery date
+    fails the build before its manifest is written, so no partial build is ever published.
     """
-    raw = read_sources(spark, source_dir)
-    model = AssessmentModel(
-        raw["learners"], raw["curricular_experiences"], raw["competency_crosswalk"], raw["assessment_events"]
-    ).materialize()
-    return store.write_model_tables(spark, model.tables(), out_dir)
+    model = AssessmentModel.from_folder(spark, source_dir)
+    return store.write_model_tables(spark, model.tables(), out_dir, stored=model.continue_from)
 
 
 def rebuild_if_absent(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:

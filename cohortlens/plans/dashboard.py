@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ def dashboard_data(dim_learner: DataFrame, mart: DataFrame, fact: DataFrame) ->
     }
 
 
-def dashboard_summary(results: dict[str, DataFrame]) -> DataFrame:
-    """(result_set, row_count) of each computed result set."""
-    out = None
-    for name, df in results.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_set"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+def as_one_table(results: dict[str, DataFrame]) -> DataFrame:
+    """All rows of all result sets as (result_set, row), each row as JSON with its columns' names."""
+    rows = [
+        df.select(F.lit(name).alias("result_set"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for name, df in results.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def refresh_dashboard_data(spark: SparkSession, model_dir: str) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import config
-from cohortlens.operators.joins import count_matches, flag_missing, lookup_join
+from cohortlens.operators.joins import count_matches, flag_missing
 
 FACT_COLUMNS = (
     "event_id", "learner_id", "session_id", "instrument", "assessment_date", "assessment_date_raw",
@@ -59,25 +59,12 @@ def enriched_events(
     dim_session: DataFrame,
     stg_crosswalk: DataFrame,
     require_known_session: bool = False,
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bounds: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Staged events with orphan flags, link count, eligibility and the learner's cohort year
-    (``__cohort_year``, kept for the crosswalk expansion so it needs no second learner join).
-
-    ``bounds`` may map 'learners', 'sessions' and 'crosswalk' to tables whose row counts bound
-    the lookup sides, to decide broadcasts without computing the dimensions twice.
-    """
-    bounds = bounds or {}
-    flagged = flag_missing(
-        stg_events, dim_session, "session_id", "has_orphan_session", limit, bounds.get("sessions")
-    )
-    linked = count_matches(
-        flagged, stg_crosswalk, "session_id", "competency_crosswalk_count", limit, bounds.get("crosswalk")
-    )
-    joined = lookup_join(
-        linked, learner_lookup(dim_learner), "learner_id", "left", limit, bounds.get("learners")
-    )
+    (``__cohort_year``, kept for the crosswalk expansion so it needs no second learner join)."""
+    flagged = flag_missing(stg_events, dim_session, "session_id", "has_orphan_session")
+    linked = count_matches(flagged, stg_crosswalk, "session_id", "competency_crosswalk_count")
+    joined = linked.join(learner_lookup(dim_learner), "learner_id", "left")
     return joined.select(
         *[c for c in stg_events.columns],
         F.col("__known_learner").isNull().alias("has_orphan_learner"),

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import config
-from cohortlens.operators.grid import expand_categories
-from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.operators.quantiles import approx_median, exact_median
 
 MART_COLUMNS = (
@@ -34,23 +32,16 @@ def eligible_learners(dim_learner: DataFrame, active: str = config.ACTIVE_STATUS
 
 def coverage_grid(dim_learner: DataFrame, dim_competency: DataFrame, active: str = config.ACTIVE_STATUS) -> DataFrame:
     """Every active learner with a cohort, once per competency label."""
-    return expand_categories(
-        eligible_learners(dim_learner, active), dim_competency.select("competency_domain"), "competency_domain"
-    )
+    return eligible_learners(dim_learner, active).crossJoin(dim_competency.select("competency_domain"))
 
 
-def expand_eligible_events(
-    enriched: DataFrame,
-    stg_crosswalk: DataFrame,
-    limit: int = config.BROADCAST_ROW_LIMIT,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def expand_eligible_events(enriched: DataFrame, stg_crosswalk: DataFrame) -> DataFrame:
     """Eligible events, once per crosswalk link row of their session (repeated links repeat)."""
     links = stg_crosswalk.where(F.col("session_id").isNotNull()).select("session_id", "competency_domain")
     eligible = enriched.where("use_in_indicator").select(
         "learner_id", F.col("__cohort_year").alias("cohort_year"), "session_id", "event_id", "score_pct"
     )
-    return eligible.join(broadcast_if_small(links, limit, bound), "session_id").select(
+    return eligible.join(links, "session_id").select(
         "learner_id", "cohort_year", "competency_domain", "event_id", "score_pct"
     )
 
@@ -107,11 +98,10 @@ def progression_mart(
     benchmarks: DataFrame,
     min_peers: int = config.MIN_PEERS,
     threshold: float = config.GAP_THRESHOLD,
-    limit: int = config.BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """One row per grid pair with its evidence, benchmark, gap and status."""
     joined = grid.join(scores, list(PAIR_KEYS), "left").join(
-        broadcast_if_small(benchmarks, limit), list(PEER_KEYS), "left"
+        benchmarks, list(PEER_KEYS), "left"
     )
     out = joined.select(
         *PAIR_KEYS,

@@ -1,24 +1,41 @@
 """The assessment model as one object: raw sources in, the thirteen model tables out.
 
-``AssessmentModel`` wires the staging, dimension, fact and mart operators together. Each table
-is built lazily, once per model, so every report drawn from one model shares one lineage and
-Spark reuses its shuffles. The per-pair scores are always checkpointed (two consumers read them);
-``materialize`` also checkpoints the flagged events and the mart to the session's checkpoint
-folder, for jobs that read the fact and the mart many times.
+``AssessmentModel`` wires the staging, dimension, fact and mart operators together. Each table is
+built lazily, once per model. Only the per-pair scores are stored on the way, since the benchmark and
+the mart both read them. A build hands every table back once it is stored (``continue_from``), so that
+later tables read the stored rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens import config
 from cohortlens.plans import dimensions, facts, marts, staging
 from cohortlens.session import cut_lineage
 from cohortlens.sources.raw import read_sources
 
 
+_STORED_AS = {
+    "raw_learners": "raw_learners",
+    "raw_curricular_experiences": "raw_sessions",
+    "raw_competency_crosswalk": "raw_crosswalk",
+    "raw_assessment_events": "raw_events",
+    "stg_learners": "stg_learners",
+    "stg_curricular_experiences": "stg_sessions",
+    "stg_competency_crosswalk": "stg_crosswalk",
+    "stg_assessment_events": "stg_events",
+    "dim_learner": "dim_learner",
+    "dim_session": "dim_session",
+    "dim_competency": "dim_competency",
+    "fact_assessment_event": "fact",
+    "mart_learner_competency_progression": "mart",
+}
+
+
 class AssessmentModel:
     """Staged, conformed, flagged and benchmarked views of the four raw sources."""
 
@@ -29,15 +46,12 @@ class AssessmentModel:
         crosswalk: DataFrame,
         events: DataFrame,
         require_known_session: bool = False,
-        broadcast_limit: int = config.BROADCAST_ROW_LIMIT,
     ):
         self.raw_learners = learners
         self.raw_sessions = sessions
         self.raw_crosswalk = crosswalk
         self.raw_events = events
         self.require_known_session = require_known_session
-        self.broadcast_limit = broadcast_limit
-        self._materialized: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **options) -> AssessmentModel:
@@ -85,25 +99,14 @@ class AssessmentModel:
 
     # Fact
 
-    @property
+    @cached_property
     def enriched_events(self) -> DataFrame:
-        if "enriched" not in self._materialized:
-            self._materialized["enriched"] = self._enriched_events()
-        return self._materialized["enriched"]
-
-    def _enriched_events(self) -> DataFrame:
         return facts.enriched_events(
             self.stg_events,
             self.dim_learner,
             self.dim_session,
             self.stg_crosswalk,
             require_known_session=self.require_known_session,
-            limit=self.broadcast_limit,
-            bounds={
-                "learners": self.raw_learners,
-                "sessions": self.raw_sessions,
-                "crosswalk": self.raw_crosswalk,
-            },
         )
 
     @property
@@ -118,9 +121,7 @@ class AssessmentModel:
 
     @cached_property
     def expanded_events(self) -> DataFrame:
-        return marts.expand_eligible_events(
-            self.enriched_events, self.stg_crosswalk, self.broadcast_limit, bound=self.raw_crosswalk
-        )
+        return marts.expand_eligible_events(self.enriched_events, self.stg_crosswalk)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -136,35 +137,20 @@ class AssessmentModel:
     def approx_benchmarks(self) -> DataFrame:
         return marts.cohort_competency_benchmarks(self.scores, approximate=True)
 
-    @property
+    @cached_property
     def mart(self) -> DataFrame:
-        if "mart" not in self._materialized:
-            self._materialized["mart"] = marts.progression_mart(
-                self.coverage_grid, self.scores, self.benchmarks, limit=self.broadcast_limit
+        return marts.progression_mart(self.coverage_grid, self.scores, self.benchmarks)
+
+    def continue_from(self, name: str, stored: DataFrame) -> None:
+        """Read a stored table from now on instead of computing it again."""
+        if name == "fact_assessment_event":
+            self.enriched_events = stored.join(
+                self.dim_learner.select("learner_id", F.col("cohort_year").alias("__cohort_year")), "learner_id", "left"
             )
-        return self._materialized["mart"]
-
-    def materialize(self) -> AssessmentModel:
-        """Checkpoint the flagged events and the mart to the session's checkpoint folder, so the
-        fact, the mart and every report read stored rows instead of recomputing the lineage."""
-        self._materialized["enriched"] = cut_lineage(self.enriched_events)
-        self._materialized["mart"] = cut_lineage(self.mart)
-        return self
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The thirteen model tables, by their stored names."""
-        return {
-            "raw_learners": self.raw_learners,
-            "raw_curricular_experiences": self.raw_sessions,
-            "raw_competency_crosswalk": self.raw_crosswalk,
-            "raw_assessment_events": self.raw_events,
-            "stg_learners": self.stg_learners,
-            "stg_curricular_experiences": self.stg_sessions,
-            "stg_competency_crosswalk": self.stg_crosswalk,
-            "stg_assessment_events": self.stg_events,
-            "dim_learner": self.dim_learner,
-            "dim_session": self.dim_session,
-            "dim_competency": self.dim_competency,
-            "fact_assessment_event": self.fact,
-            "mart_learner_competency_progression": self.mart,
-        }
+        elif name in _STORED_AS:
+            setattr(self, _STORED_AS[name], stored)
+
+    def tables(self) -> Iterator[tuple[str, DataFrame]]:
+        """The thirteen model tables by their stored names, each after those it is made from."""
+        for name, attribute in _STORED_AS.items():
+            yield name, getattr(self, attribute)

@@ -45,6 +45,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -63,60 +64,25 @@ def read_raw_table(
     (guessed from the path when omitted)."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spread_small_input(spark, read_raw_csv(spark, path, columns), path)
-    df = select_text_columns(spark.read.format(fmt).load(path), columns, path, keep)
-    return spread_small_input(spark, df, path)
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from the file system's metadata."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Spread an input that is smaller than one wave of scan tasks over every core.
-
-    A file written as a single row group is scanned by one task, however many cores there are, so
-    the per-row cleansing that follows would run on one core. When the input is at least
-    ``spark.sql.files.openCostInBytes`` and below
-    ``cores x spark.sql.files.maxPartitionBytes`` its rows are hashed on the first column (the
-    record's ID) to ``cores`` partitions right after the scan: deterministic on retry without
-    round-robin's local sort, and only that one column is added to what the scan must read.
-    Larger inputs already scan as at least one full wave of tasks and are left exactly as read,
-    so this never adds a shuffle at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    # Below the cost Spark charges for opening a file, one task is cheaper than a shuffle.
-    floor = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4MB"))
-    size = input_bytes(spark, path)
-    if cores > 1 and floor <= size < cores * split:
-        return df.repartition(cores, F.xxhash64(df.columns[0]))
-    return df
-
-
-def _bytes(text: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().removesuffix("b")
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
+        return read_raw_csv(spark, path, columns)
+    return select_text_columns(spark.read.format(fmt).load(path), columns, path, keep)
 
 
-def source_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def source_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The source's file: ``<name>.csv`` where the exports were delivered, else ``<name>.parquet``."""
+    root = folder.rstrip("/")
+    exported = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.csv")
+    files = exported.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{root}/{name}.csv" if files.exists(exported) else f"{root}/{name}.parquet"
 
 
 def read_source(spark: SparkSession, folder: str, name: str, with_load_time: bool = False) -> DataFrame:
-    """One raw source of a folder holding ``<name>.parquet`` tables, as text by column name.
+    """One raw source of a folder holding ``<name>.parquet`` or ``<name>.csv`` files, as text by column name.
 
     With ``with_load_time`` the events keep their ``loaded_at`` column for incremental loads.
     """
     keep = ("loaded_at",) if with_load_time and name == "assessment_events" else ()
-    return read_raw_table(spark, source_path(folder, name), config.SOURCES[name], keep=keep)
+    return read_raw_table(spark, source_path(spark, folder, name), config.SOURCES[name], keep=keep)
 
 
 def read_sources(spark: SparkSession, folder: str, with_load_time: bool = False) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,20 +75,25 @@ def read_manifest(spark: SparkSession, out_dir: str, build_id: str | None = None
 
 def write_model_tables(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    tables: Iterable[tuple[str, DataFrame]],
     out_dir: str,
     build_id: str | None = None,
+    stored: Callable[[str, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Write every table to its own Parquet folder of a new build, count each one back from
     storage, then publish the build by writing its manifest. Returns the manifest's
-    (table_name, row_count) rows."""
+    (table_name, row_count) rows. ``stored`` is given each table as read back, before the next one
+    is asked for."""
     root = out_dir.rstrip("/")
     build_id = build_id or new_build_id()
     rows = []
-    for name, df in tables.items():
+    for name, df in tables:
         path = f"{root}/builds/{build_id}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        written = spark.read.parquet(path)
+        rows.append((name, written.count(), path))
+        if stored:
+            stored(name, written)
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
     manifest.write.mode("errorifexists").parquet(f"{root}/manifests/{build_id}")
     return read_manifest(spark, root, build_id).select("table_name", "row_count")

@@ -80,7 +80,6 @@ def stream_coverage_reasons(
         dim_learner(stg_learners(learners)),
         dim_session(stg_curricular_experiences(sessions)),
         stg_links,
-        bounds={"learners": learners, "sessions": sessions, "crosswalk": crosswalk},
     )
     reasons = flagged.select(coverage_reason().alias("reason"))
     return _run_counts(spark, reasons, "reason", "event_count", state_root, checkpoint_dir)

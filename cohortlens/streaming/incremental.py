@@ -72,7 +72,6 @@ class FactStore:
             self.dim_learner,
             self.dim_session,
             self.stg_crosswalk,
-            bounds={"learners": self.learners, "sessions": self.sessions, "crosswalk": self.crosswalk},
         )
         return flagged.select(*FACT_COLUMNS)
 

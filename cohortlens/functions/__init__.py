@@ -26,7 +26,6 @@ from cohortlens.functions.cleanse import (
     strip_text,
 )
 from cohortlens.functions.format import (
-    capitalize_first,
     percent_text,
     signed_points_text,
     thousands,
@@ -43,7 +42,6 @@ __all__ = [
     "number_from_stripped",
     "score_text",
     "canonicalize_label",
-    "capitalize_first",
     "classify_score",
     "date_format_label",
     "date_window_quality",

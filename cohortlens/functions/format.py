@@ -32,8 +32,3 @@ def signed_points_text(fraction: Column) -> Column:
 def thousands(n: Column) -> Column:
     """Integer with a comma every three digits: 1589 -> '1,589'."""
     return F.format_number(n, 0)
-
-
-def capitalize_first(text: Column) -> Column:
-    """Upper-case only the first character, leaving the rest as it is."""
-    return F.concat(F.upper(text.substr(1, 1)), text.substr(F.lit(2), F.length(text)))

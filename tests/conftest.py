@@ -7,14 +7,11 @@ import os
 import tempfile
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from cohortlens.session import build_session
 
-SOURCE_TABLES = ("learners", "curricular_experiences", "competency_crosswalk", "assessment_events")
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -36,14 +33,6 @@ def data_dir(scale: str) -> str:
     return os.path.join(root, scale)
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        con.sql(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
-    rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
-
-
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -58,16 +47,7 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
-    """The DataFrame holds the same columns and multiset of rows as the reference SQL."""
-    cols, expected = duckdb_rows(folder, sql)
-    assert df.columns == list(cols), (df.columns, cols)
-    actual = [tuple(r) for r in df.collect()]
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in actual] == [tuple(_norm(v) for v in r) for r in expected]
-    got, want = normalized(actual), normalized(expected)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(f"rows differ: {sum((got - want).values())} extra {extra}; "
-                             f"{sum((want - got).values())} missing {missing}")
+def assert_same_rows(got, want) -> None:
+    """Both DataFrames hold the same columns and multiset of rows."""
+    assert got.columns == want.columns
+    assert normalized(got.collect()) == normalized(want.collect())

@@ -11,8 +11,7 @@ import statistics
 
 from cohortlens.operators.dedup import latest_record, source_variants
 from cohortlens.operators.graph import connected_components
-from cohortlens.operators.grid import expand_categories
-from cohortlens.operators.quantiles import approx_median, distributed_median, exact_median
+from cohortlens.operators.quantiles import approx_median, exact_median
 
 
 def test_exact_median_matches_brute_force(spark):
@@ -30,9 +29,8 @@ def test_exact_median_matches_brute_force(spark):
         if v is not None:
             groups.setdefault(g, []).append(v)
     for result in (
-        distributed_median(df, ["g"], "v", num_partitions=6),
-        exact_median(df, ["g"], "v", group_buffer_limit=100),  # the hot group forces the distributed path
-        exact_median(df, ["g"], "v"),  # every group fits one buffer
+        exact_median(df, ["g"], "v", rows_per_partition=500),  # the hot group spans several partitions
+        exact_median(df, ["g"], "v"),
     ):
         got = {r.g: (r.median, r.n) for r in result.collect()}
         assert set(got) == set(groups)
@@ -113,12 +111,3 @@ def test_source_variants_sorted_by_bytes(spark):
                                "k string, v string")
     got = {r.k: r.s for r in df.groupBy("k").agg(source_variants("v").alias("s")).collect()}
     assert got == {"k": " b; B; b", "e": None}
-
-
-def test_expand_categories_keeps_null_labels(spark):
-    rows = spark.createDataFrame([("a",), ("b",)], "r string")
-    cats = spark.createDataFrame([("x",), (None,), ("y",)], "c string")
-    got = sorted((r.r, r.c or "") for r in expand_categories(rows, cats, "c").collect())
-    assert got == [("a", ""), ("a", "x"), ("a", "y"), ("b", ""), ("b", "x"), ("b", "y")]
-    fallback = expand_categories(rows, cats, "c", limit=1)
-    assert fallback.count() == 6

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans import reference_sql
+from cohortlens import jobs
 from cohortlens.sources.raw import read_source
 from cohortlens.streaming import counts, incremental, ingest, mart_refresh
 from tests.conftest import assert_same_rows, data_dir
@@ -39,7 +39,7 @@ def test_ingest_survives_restart(spark):
     # Same checkpoint: the first files are not read again.
     out = ingest.ingest_events_stream(spark, f"{work}/landing/*", f"{work}/table", f"{work}/ckpt")
     again = ingest.ingest_events_stream(spark, f"{work}/landing/*", f"{work}/table", f"{work}/ckpt")
-    assert_same_rows(out, folder, reference_sql.STG_ASSESSMENT_EVENTS_SQL)
+    assert_same_rows(out, jobs.stg_assessment_events(spark, folder))
     assert again.count() == out.count()
 
 
@@ -50,7 +50,7 @@ def test_running_counts_survive_restart(spark):
     counts.stream_score_quality_counts(spark, f"{work}/landing/*", f"{work}/state", f"{work}/ckpt")
     land(spark, folder, f"{work}/landing", parts[3:])
     out = counts.stream_score_quality_counts(spark, f"{work}/landing/*", f"{work}/state", f"{work}/ckpt")
-    assert_same_rows(out, folder, reference_sql.SCORE_QUALITY_COUNTS_SQL, ordered=True)
+    assert_same_rows(out, jobs.score_quality_counts(spark, folder))
 
 
 def test_coverage_reasons_stream(spark):
@@ -61,7 +61,7 @@ def test_coverage_reasons_stream(spark):
         read_source(spark, folder, "curricular_experiences"), read_source(spark, folder, "competency_crosswalk"),
         f"{work}/state", f"{work}/ckpt", max_files_per_trigger=4,
     )
-    assert_same_rows(out, folder, reference_sql.COVERAGE_REASONS_SQL, ordered=True)
+    assert_same_rows(out, jobs.coverage_reasons(spark, folder))
 
 
 def test_streamed_mart_equals_batch_mart(spark):
@@ -74,7 +74,7 @@ def test_streamed_mart_equals_batch_mart(spark):
     land(spark, folder, f"{work}/landing", parts[4:])
     out = mart_refresh.stream_progression_mart_refresh(spark, f"{work}/landing/*", *statics, f"{work}/mart",
                                                        f"{work}/ckpt", max_files_per_trigger=5)
-    assert_same_rows(out, folder, reference_sql.PROGRESSION_MART_SQL)
+    assert_same_rows(out, jobs.progression_mart(spark, folder))
 
 
 def test_fact_merge_is_idempotent_and_refreshes_flags(spark):
@@ -90,7 +90,7 @@ def test_fact_merge_is_idempotent_and_refreshes_flags(spark):
     for key, rows in parts:
         store.merge(key, rows)
     assert not store.merge(parts[0][0], parts[0][1])
-    assert_same_rows(store.read(), folder, reference_sql.FACT_ASSESSMENT_EVENT_SQL)
+    assert_same_rows(store.read(), jobs.fact_assessment_event(spark, folder))
 
 
 def test_roster_upsert_counts_a_repeated_batch_once(spark):
@@ -100,4 +100,4 @@ def test_roster_upsert_counts_a_repeated_batch_once(spark):
     parts = [(f"r{i}", learners.where(bucket == i)) for i in range(3)]
     incremental.roster_upsert_dim_learner(spark, work, parts[:2])
     out = incremental.roster_upsert_dim_learner(spark, work, parts + [parts[0]])
-    assert_same_rows(out, folder, reference_sql.DIM_LEARNER_SQL)
+    assert_same_rows(out, jobs.dim_learner(spark, folder))

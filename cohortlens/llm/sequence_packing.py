@@ -31,7 +31,7 @@ from cohortlens.session import cut_lineage
 CAPACITY = 4096
 WINDOWS_PER_GROUP = 96
 END_TOKEN = 2
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 DOCUMENTS_AT_ONCE = 200
 
 
@@ -47,13 +47,18 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # Two generations: when the newer is full the older goes, and words still in use have moved on by then.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         documents = [text.encode("utf-8", "replace").split() if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*documents).difference(self.known))
+            self.known, self.older = {}, self.known
+        new = set().union(*documents).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(new - again)
         encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in documents]

@@ -11,10 +11,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import build, dashboard, dimensions, facts, profile, reports, staging
+from cohortlens.plans import build, dashboard, dimensions, facts, profile, quality_tests, reports, reviews, staging
 from cohortlens.plans.model import AssessmentModel
 from cohortlens.sources import store
 from cohortlens.sources.raw import read_source, read_sources
+from cohortlens.streaming.corrections import current_versions
 
 
 def _model(spark: SparkSession, folder: str) -> AssessmentModel:
@@ -165,6 +166,10 @@ def learner_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.learner_identity_clusters(_model(spark, folder).stg_learners)
 
 
+def learner_duplicate_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.learner_duplicate_resolution(_model(spark, folder).stg_learners)
+
+
 # Fact
 
 
@@ -292,6 +297,47 @@ def refresh_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.as_one_table(dashboard.refresh_dashboard_data(spark, out))
 
 
+# Reviews of the indicator
+
+
+def session_competency_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return reviews.session_competency_coverage(m.dim_session, m.stg_crosswalk, m.fact)
+
+
+def crosswalk_gap_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return reviews.crosswalk_gap_priorities(m.dim_session, m.stg_crosswalk, m.stg_events, m.dim_learner)
+
+
+def pass_fail_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return reviews.pass_fail_evidence(m.mart, m.stg_events, m.dim_learner, m.stg_crosswalk)
+
+
+def review_threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_threshold_sensitivity(_model(spark, folder).mart)
+
+
+def cohort_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    m = AssessmentModel(*read_sources(spark, folder, with_load_time=True).values())
+    m.stg_events = staging.stg_assessment_events(m.raw_events, keep=("loaded_at",))
+    return reviews.cohort_gap_trend(m.enriched_events, m.stg_crosswalk, m.dim_learner, m.dim_competency)
+
+
+def event_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs whose status changes once every event counts once, in its current version."""
+    *others, events = read_sources(spark, folder, with_load_time=True).values()
+    delivered, current = AssessmentModel(*others, events), AssessmentModel(*others, current_versions(events))
+    return reviews.status_changes(delivered.mart, current.mart)
+
+
+def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing records per test; they and the outcomes are stored beside the model of ``folder``."""
+    m = _model(spark, folder)
+    return quality_tests.run_quality_tests(spark, m.fact, m.dim_session, m.stg_crosswalk, f"{model_home(spark, folder)}-quality")
+
+
 # Profiling
 
 

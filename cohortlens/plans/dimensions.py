@@ -32,14 +32,9 @@ def learner_source_variants(stg: DataFrame) -> DataFrame:
     )
 
 
-def dim_learner(stg: DataFrame) -> DataFrame:
-    """Learner dimension: duplicate roster records merged per normalized ID.
-
-    Each attribute is its own column maximum over the group (text by UTF-8 bytes), so values may
-    come from different records; names and emails are not carried.
-    """
+def _learner_attributes() -> list[F.Column]:
     cohort = F.max("cohort_year")
-    return stg.groupBy("learner_id").agg(
+    return [
         cohort.alias("cohort_year"),
         F.max("matriculation_year").alias("matriculation_year"),
         F.max("matriculation_year_quality").alias("matriculation_year_quality"),
@@ -49,7 +44,16 @@ def dim_learner(stg: DataFrame) -> DataFrame:
         cohort.isNull().alias("has_missing_cohort"),
         source_variants("raw_learner_id").alias("raw_learner_ids_seen"),
         source_variants("raw_cohort").alias("raw_cohorts_seen"),
-    )
+    ]
+
+
+def dim_learner(stg: DataFrame) -> DataFrame:
+    """Learner dimension: duplicate roster records merged per normalized ID.
+
+    Each attribute is its own column maximum over the group (text by UTF-8 bytes), so values may
+    come from different records; names and emails are not carried.
+    """
+    return stg.groupBy("learner_id").agg(*_learner_attributes())
 
 
 def session_conflicts(stg: DataFrame) -> DataFrame:
@@ -125,7 +129,7 @@ def email_key(c: str = "email"):
 def learner_identity_clusters(stg: DataFrame) -> DataFrame:
     """Learners linked by a shared normalized ID or email, transitively, into one identity.
 
-    Roster records become edges between an ID node and an email node of a graph whose connected
+    Roster records become edges between an ID node and a hashed email node of a graph whose connected
     components are the identities. ID nodes sort before email nodes, so a component's smallest
     node is its smallest learner ID.
     """
@@ -133,7 +137,7 @@ def learner_identity_clusters(stg: DataFrame) -> DataFrame:
         F.concat(F.lit("0"), F.col("learner_id")).alias("id_node"), email_key().alias("email")
     )
     edges = ids.where(F.col("email").isNotNull()).select(
-        F.col("id_node").alias("src"), F.concat(F.lit("1"), F.col("email")).alias("dst")
+        F.col("id_node").alias("src"), F.concat(F.lit("1"), F.sha2("email", 256)).alias("dst")
     )
     components = connected_components(edges)
     nodes = ids.select("id_node").distinct()
@@ -146,3 +150,24 @@ def learner_identity_clusters(stg: DataFrame) -> DataFrame:
         F.expr("substring(component, 2)").alias("cluster_id"),
         "cluster_size",
     )
+
+
+def learner_duplicate_resolution(stg: DataFrame) -> DataFrame:
+    """Learner dimension with one row per person, whatever IDs and spellings their records have.
+
+    A record without an ID belongs to the person with its email. Records that lead to no ID form
+    one row with ``learner_id`` NULL.
+    """
+    records = stg.withColumn("__email", email_key())
+    people = learner_identity_clusters(stg).select("learner_id", F.col("cluster_id").alias("person"))
+    named = records.where(F.col("learner_id").isNotNull()).join(people, "learner_id")
+    emails = named.where(F.col("__email").isNotNull()).select("__email", "person").distinct()
+    unnamed = records.where(F.col("learner_id").isNull()).join(emails, "__email", "left")
+    merged = named.unionByName(unnamed).groupBy("person").agg(
+        source_variants("learner_id").alias("merged_learner_ids"),
+        F.count_distinct("learner_id").alias("merged_id_count"),
+        *_learner_attributes(),
+    )
+    return merged.withColumnRenamed("person", "learner_id").select(
+        "learner_id", "merged_learner_ids", "merged_id_count", *DIM_LEARNER_COLUMNS[1:]
+    )

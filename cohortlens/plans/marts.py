@@ -35,14 +35,17 @@ def coverage_grid(dim_learner: DataFrame, dim_competency: DataFrame, active: str
     return eligible_learners(dim_learner, active).crossJoin(dim_competency.select("competency_domain"))
 
 
-def expand_eligible_events(enriched: DataFrame, stg_crosswalk: DataFrame) -> DataFrame:
-    """Eligible events, once per crosswalk link row of their session (repeated links repeat)."""
+def expand_eligible_events(enriched: DataFrame, stg_crosswalk: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible events, once per crosswalk link row of their session (repeated links repeat).
+
+    ``keep`` names further event columns to carry.
+    """
     links = stg_crosswalk.where(F.col("session_id").isNotNull()).select("session_id", "competency_domain")
     eligible = enriched.where("use_in_indicator").select(
-        "learner_id", F.col("__cohort_year").alias("cohort_year"), "session_id", "event_id", "score_pct"
+        "learner_id", F.col("__cohort_year").alias("cohort_year"), "session_id", "event_id", "score_pct", *keep
     )
     return eligible.join(links, "session_id").select(
-        "learner_id", "cohort_year", "competency_domain", "event_id", "score_pct"
+        "learner_id", "cohort_year", "competency_domain", "event_id", "score_pct", *keep
     )
 
 
@@ -74,7 +77,7 @@ def cohort_competency_benchmarks(
 
 def monitor_status(
     min_peers: int = config.MIN_PEERS,
-    threshold: float = config.GAP_THRESHOLD,
+    threshold: float | F.Column = config.GAP_THRESHOLD,
     digits: int = config.GAP_ROUND_DIGITS,
 ) -> F.Column:
     """Six-way evidence-aware status; the gap is compared after rounding to ``digits`` places so

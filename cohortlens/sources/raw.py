@@ -40,7 +40,11 @@ def select_text_columns(
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """A CSV with a header, every field read as text with its padding; columns bound by name."""
+    """A CSV with a header, every field read as text with its padding; columns bound by name.
+
+    An empty field is NULL, quoted or not. Line breaks within fields stay as they are, but for files
+    whose own lines end in CR LF: there Spark reads a field's CR LF as LF.
+    """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -50,7 +54,8 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return select_text_columns(df, columns, path)
+    text = select_text_columns(df, columns, path)
+    return text.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in text.columns])
 
 
 def read_raw_table(

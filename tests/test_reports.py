@@ -98,6 +98,27 @@ def test_profiles(spark, folder):
     assert rows(jobs.out_of_window_events(spark, folder))[0][0] == "E11"
 
 
+def test_reviews(spark, folder):
+    assert sorted(rows(jobs.session_competency_coverage(spark, folder))) == [("A", KNOWLEDGE, 1, 6, 6), ("B", CARE, 1, 1, 1)]
+    assert rows(jobs.crosswalk_gap_priorities(spark, folder)) == [("S3", "Bones", "B", 1, 1)]
+    attested = [r for r in rows(jobs.pass_fail_evidence(spark, folder)) if r[-2:] != (0, 0)]
+    assert attested == [("VU0002", "2026", KNOWLEDGE, 2, "on_track", 1, 0)]
+    # The gaps are 0.2, 0 and -0.2: a gap on the threshold reaches it.
+    assert sorted(rows(jobs.review_threshold_sensitivity(spark, folder))) == [("2026", t, 1, 1, 1, 1) for t in (5, 10, 15, 20)]
+
+
+def test_quality_tests_store_failures_and_an_outcome_for_each_test(spark, folder):
+    failing = sorted(rows(jobs.run_quality_tests(spark, folder)))
+    assert failing == [("missing_crosswalk", "S3", 1), ("orphan_learner", "E8", 1)]
+    outcomes = store.read_model_table(spark, f"{jobs.model_home(spark, folder)}-quality", "test_outcomes")
+    assert sorted(rows(outcomes)) == [
+        ("duplicate_session_metadata", 0, True),
+        ("missing_crosswalk", 1, False),
+        ("orphan_learner", 1, False),
+        ("out_of_range_score", 0, True),
+    ]
+
+
 def test_stored_model_is_found_again_and_feeds_the_dashboard(spark, folder):
     counts = dict(rows(jobs.build_assessment_model(spark, folder)))
     assert counts["raw_assessment_events"] == counts["fact_assessment_event"] == 11

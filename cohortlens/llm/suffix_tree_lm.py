@@ -1,29 +1,34 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts: the last word, the last two words and so on. A context is considered when it makes
-up at least ``MIN_CONTEXT_SHARE`` of the training tokens, and retained when what follows it differs enough from what
-follows its own suffix (a divergence test). A token is predicted from the longest retained suffix state: counts seen
-there are blended with the prediction of the next shorter state, down to single-word frequencies with add-one
-smoothing, which leave room for one unknown word. So the probabilities of all next tokens always sum to one.
-
-The shares bound the tree, whatever the corpus: at most 1 / share states and entries per depth. It is broadcast, with
-the most frequent words. Counts of all other words stay in a table and are joined by word.
+The tree's states are contexts: the last word, the last two words and so on. A context is considered when it occurs
+``MIN_COUNT`` times in the training texts, and retained when what follows it differs enough from what follows its own
+suffix (a divergence test). A token is predicted from the longest retained suffix state: counts seen there are blended
+with the prediction of the next shorter state, down to single-word frequencies with add-one smoothing, which leave room
+for one unknown word. So the probabilities of all next tokens always sum to one.
+
+The least count is the same for every corpus, so a larger corpus teaches more contexts. The tree is a table of word
+runs: ``share`` is what a run adds to the probability of its last word, ``rest`` the part that a context leaves to the
+next shorter one. Texts are kept in blocks, and a block asks for each of its runs once. Only the most frequent runs and
+bitmaps of all frequent ones are broadcast. They have a bounded size and no say in the result: blocks needn't ask for
+the former, and as a run is frequent only if its parts are, the latter spare counting and asking for most others.
 
 Defined results: a NULL, empty or blank text is its end token alone; repeated rows are scored alike, and count as
 often as they occur when they are learned from; without training texts every token has probability 1; an empty table
-gives no rows; other columns are not carried. Words are told apart by 64-bit hashes.
+gives no rows; other columns are not carried. Words and runs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,185 +36,176 @@ from cohortlens.llm.words import lower_words, word_hashes
 from cohortlens.session import cut_lineage
 
 DEPTH = 2
-MIN_CONTEXT_SHARE = 1e-4
-MIN_ENTRY_SHARE = 4e-6
-MIN_ENTRY_COUNT = 3
+MIN_COUNT = 3
 MIN_DIVERGENCE = 0.002
 MIN_EVIDENCE = 10.0
 PRIOR_TOKENS = 20.0
-SHARED_WORDS = 1 << 17
-COUNTED_AT_ONCE = 400_000
-DOCUMENTS_AT_ONCE = 256
+BLOCK_TOKENS = 2_000_000
+MAX_BITS = 1 << 29
+SHARED_RUNS = 1 << 20
 
 # No word is empty, so the hash of nothing stands for the end of a text.
 END = np.uint64(xxhash.xxh64_intdigest(b""))
-_SHIFT = 1 << 20
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted value in the sorted keys, -1 where it is missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-@dataclass
-class Level:
-    """Contexts of one length. A key is the state of all words but the last, and the last word."""
-
-    keys: np.ndarray
-    seen: np.ndarray
-    parent: np.ndarray
-    entries: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    listed: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    retained: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
-
-    def blend(self, state: np.ndarray, symbol: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of the symbols after these states, given that after the shorter contexts."""
-        out = shorter.copy()
-        use = np.flatnonzero((state >= 0) & self.retained[state] if len(self.retained) else np.zeros(len(state), bool))
-        s = state[use]
-        entry = _find(self.entries, np.where(symbol[use] >= 0, s * _SHIFT + symbol[use], -1))
-        n = np.where(entry >= 0, self.counts[entry], 0) if len(self.counts) else np.zeros(len(use))
-        out[use] = (n + (self.seen[s] - self.listed[s] + PRIOR_TOKENS) * shorter[use]) / (self.seen[s] + PRIOR_TOKENS)
-        return out
-
-
-@dataclass
-class SuffixTree:
-    words: np.ndarray  # sorted hashes of the shared words
-    counts: np.ndarray
-    tokens: int
-    types: int
-    levels: list[Level] = field(default_factory=list)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.tokens + self.types + 1)
-
-    def states(self, ids: np.ndarray) -> Iterator[np.ndarray]:
-        """For each depth, the state that each token's predecessors are in; -1 for none."""
-        state = np.zeros(len(ids), np.int64)
-        for level in self.levels:
-            key = np.where((state >= 0) & (ids >= 0), state * _SHIFT + ids, -1)
-            state = np.r_[-1, _find(level.keys, key)[:-1]]
-            yield state
-
-    def predict(self, ids: np.ndarray) -> np.ndarray:
-        """Probability of each token; for words outside the shared ones, what it is to be multiplied with."""
-        p = np.where(ids >= 0, self.base(self.counts[ids]), 1.0) if len(self.counts) else np.ones(len(ids))
-        for level, state in zip(self.levels, self.states(ids), strict=True):
-            p = level.blend(state, ids, p)
-        return p
-
-    def retain(self, level: Level) -> None:
-        """Keep the states whose followers diverge enough from those of their suffix."""
-        state, symbol = np.divmod(level.entries, _SHIFT)
-        level.listed = np.bincount(state, level.counts, len(level.keys))
-        suffixes, s = [], state
-        for lower in [level, *reversed(self.levels)][:-1]:
-            s = lower.parent[s]
-            suffixes.append(s)
-        q = self.base(self.counts[symbol])
-        for lower, s in zip(self.levels, reversed(suffixes), strict=True):
-            q = lower.blend(s, symbol, q)
-        p = level.counts / level.seen[state]
-        rest_p = np.clip(1 - np.bincount(state, p, len(level.keys)), 1e-12, 1)
-        rest_q = np.clip(1 - np.bincount(state, q, len(level.keys)), 1e-12, 1)
-        divergence = np.bincount(state, p * np.log(p / q), len(level.keys)) + rest_p * np.log(rest_p / rest_q)
-        level.retained = (divergence >= MIN_DIVERGENCE) & (divergence * level.seen >= MIN_EVIDENCE)
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
-
-    def table() -> pd.DataFrame:
-        return pd.DataFrame({"word": word_hashes(list(counts)).view(np.int64), "n": np.fromiter(counts.values(), np.int64, len(counts))})
-
-    for batch in batches:
-        counts[b""] += len(batch)
-        for text in batch["text"]:
-            counts.update(lower_words(text))
-            if len(counts) > COUNTED_AT_ONCE:
-                yield table()
-                counts.clear()
-    yield table()
-
-
-def _shared_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words, as many as fit: all words of a count are in or none."""
-    fitting, least = 0, None
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(SHARED_WORDS)
-    for n, words in by_count.collect():
-        fitting += words
-        if fitting > SHARED_WORDS:
+_LOW = (1 << 32) - 1
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
+
+
+def run_hashes(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of each run, from those of the run without its last and without its first word: Spark's ``xxhash64``."""
+    turn = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
+    h = np.full(len(context), 42, np.uint64)
+    for part in (context, suffix):
+        h = (h + _P5 + np.uint64(8)) ^ (turn(part * _P2, 31) * _P1)
+        h = turn(h, 27) * _P1 + _P4
+        h = (h ^ (h >> np.uint64(33))) * _P2
+        h = (h ^ (h >> np.uint64(29))) * _P3
+        h ^= h >> np.uint64(32)
+    return h
+
+
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """Bits that are set at the runs' hashes; a few others are too."""
+    bits = min(MAX_BITS, 1 << math.ceil(math.log2(16 * runs.count() + 64)))
+    place = F.col("run").bitwiseAND(F.lit(bits - 1))
+    bit = F.expr("shiftleft(1L, cast(run & 63 as int))")
+    table = runs.groupBy(F.shiftright(place, 6).alias("slot")).agg(F.bit_or(bit).alias("set")).toArrow()
+    found = np.zeros(bits // 64, np.int64)
+    found[table["slot"].to_numpy()] = table["set"].to_numpy()
+    return found.view(np.uint64)
+
+
+def _most_frequent(tree: DataFrame) -> tuple[np.ndarray, ...]:
+    """``run, share, rest`` of the most frequent runs, as many as fit: all runs of a count are in or none."""
+    fitting, least = 0, math.inf
+    for n, runs in tree.groupBy("n").agg(F.count("*")).orderBy(F.desc("n")).limit(SHARED_RUNS).collect():
+        fitting += runs
+        if fitting > SHARED_RUNS:
             break
         least = n
-    table = counts.where(F.col("n") >= (least if least is not None else math.inf)).toArrow()
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], table["n"].to_numpy()[order]
+    table = tree.where(F.col("n") >= least).select("run", "share", "rest").toArrow()
+    order = np.argsort(table["run"].to_numpy())
+    return tuple(table[c].to_numpy()[order] for c in ("run", "share", "rest"))
+
+
+def _find(runs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in the sorted runs, -1 where it is missing."""
+    if not len(runs):
+        return np.full(len(hashes), -1)
+    wanted = hashes.view(np.int64)
+    at = np.minimum(np.searchsorted(runs, wanted), len(runs) - 1)
+    return np.where(runs[at] == wanted, at, -1)
+
 
+def _may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def _encoded(documents: DataFrame, tree: SuffixTree, id_type: str) -> DataFrame:
-    """Texts as places in the shared words, -1 for others, whose hashes follow in ``rare``."""
-    shared = documents.sparkSession.sparkContext.broadcast(tree.words)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(documents: DataFrame) -> DataFrame:
+    """Texts in blocks: places in the block's own list of words, an end token after each text."""
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        docs, ids, words = [], [], {b"": 0}
+
+        def block() -> pa.RecordBatch:
+            kind = pa.list_(pa.struct([("doc_id", id_kind), ("trains", pa.bool_())]))
+            columns = {
+                "block": pa.array([next(numbers)], pa.int64()), "docs": pa.array([docs], kind),
+                "ids": pa.array([np.array(ids, np.int32).tobytes()], pa.binary()), "words": pa.array([word_hashes(list(words)).tobytes()], pa.binary()),
+            }
+            return pa.RecordBatch.from_pydict(columns)
+
         for batch in batches:
-            for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part, ids, rare = batch.iloc[at : at + DOCUMENTS_AT_ONCE], [], []
-                for text in part["text"]:
-                    hashes = np.append(word_hashes(lower_words(text)), END)
-                    found = _find(shared.value, hashes)
-                    ids.append(found.astype(np.int32).tobytes())
-                    rare.append(hashes[found < 0].view(np.int64))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "trains": part["trains"].to_numpy(), "ids": ids, "rare": rare})
+            id_kind = batch.schema.field("doc_id").type
+            for doc_id, text, trains in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "trains")), strict=True):
+                docs.append({"doc_id": doc_id, "trains": trains})
+                ids.extend([words.setdefault(w, len(words)) for w in lower_words(text)])
+                ids.append(0)
+                if len(ids) >= BLOCK_TOKENS:
+                    yield block()
+                    docs, ids, words = [], [], {b"": 0}
+        if docs:
+            yield block()
 
-    return documents.mapInPandas(encode, f"doc_id {id_type}, trains boolean, ids binary, rare array<long>")
+    schema = f"block long, docs array<struct<doc_id: {id_type}, trains: boolean>>, ids binary, words binary"
+    return documents.select("doc_id", "text", "trains").mapInArrow(encode, schema)
 
 
-def _entry_counts(encoded: DataFrame, tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
-    """How often each shared word follows each state of the deepest level, where it is often enough."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tree)
+def _runs(ids: np.ndarray, words: np.ndarray, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length, the run that ends at each token (-1 for none), and the runs' hashes, contexts and suffixes.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Runs longer than a word are listed if both their parts may be frequent; none goes past the end of a text.
+    """
+    at, hashes = ids.astype(np.int64), words
+    yield at, hashes, hashes, hashes
+    for bitmap in bitmaps:
+        frequent = np.append(_may_hold(bitmap, hashes), False)[at]
+        ends = np.flatnonzero(frequent[1:] & frequent[:-1] & (ids[:-1] != 0)) + 1
+        found, pairs = pd.factorize(at[ends - 1] << 32 | at[ends])
+        context, suffix = hashes[pairs >> 32], hashes[pairs & _LOW]
+        at, hashes = np.full(len(ids), -1), run_hashes(context, suffix)
+        at[ends] = found
+        yield at, hashes, context, suffix
+
+
+def _opened(block) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(block.ids, np.int32), np.frombuffer(block.words, np.uint64)
+
+
+def _counts(blocks: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
+    """``(context, suffix, n)``: how often runs one word longer than the last bitmap's occur in training texts."""
+    shared = blocks.sparkSession.sparkContext.broadcast(bitmaps)
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch["ids"]), np.int32).astype(np.int64)
-            if len(ids):
-                *_, state = shared.value.states(ids)
-                keys, n = np.unique((state * _SHIFT + ids)[(state >= 0) & (ids >= 0)], return_counts=True)
-                yield pd.DataFrame({"entry": keys, "n": n})
-
-    least = max(MIN_ENTRY_COUNT, MIN_ENTRY_SHARE * tree.tokens)
-    found = encoded.where("trains").select("ids").mapInPandas(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-    table = found.where(F.col("n") >= least).toArrow()
-    order = np.argsort(table["entry"].to_numpy())
-    return table["entry"].to_numpy()[order], table["n"].to_numpy()[order]
-
-
-def grow_tree(encoded: DataFrame, tree: SuffixTree, depth: int = DEPTH) -> None:
-    """Add levels of contexts, each from the frequent entries of the one before."""
-    entries, counts = np.arange(len(tree.words)), tree.counts
-    end = int(_find(tree.words, np.array([END]))[0])
+            for block in batch.itertuples():
+                ids, words = _opened(block)
+                *_, (at, hashes, context, suffix) = _runs(ids, words, shared.value)
+                trains = np.repeat([d["trains"] for d in block.docs], np.diff(np.flatnonzero(ids == 0), prepend=-1))
+                n = np.bincount(at[trains & (at >= 0)], minlength=len(hashes))
+                seen = n > 0
+                yield pd.DataFrame({"context": context[seen].view(np.int64), "suffix": suffix[seen].view(np.int64), "n": n[seen]})
+
+    found = blocks.mapInPandas(tally, "context long, suffix long, n long")
+    return found.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+
+
+def grow_tree(blocks: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, list[np.ndarray], int, int]:
+    """The tree as ``(run, n, share, rest)``, a bitmap of the frequent runs of each length, and the training tokens and types."""
+    words = cut_lineage(_counts(blocks, []).select(F.col("suffix").alias("run"), "n"), "word-counts")
+    types, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shorter = words.withColumn("p", (F.col("n") + 1) / F.lit(float(tokens + types + 1)))
+    levels, last = [], shorter.select("run", "n", F.col("p").alias("share"))
+    bitmaps = [_bitmap(words.where(F.col("n") >= MIN_COUNT))]
     for _ in range(depth):
-        often = np.flatnonzero((counts >= max(MIN_ENTRY_COUNT, MIN_CONTEXT_SHARE * tree.tokens)) & (entries % _SHIFT != end))
-        if not len(often):
-            return
-        keys, seen = entries[often], counts[often]
-        parent = np.zeros(len(keys), np.int64)
-        if tree.levels:
-            # A context without its first word is one of the level before.
-            before, last = np.divmod(keys, _SHIFT)
-            parent = _find(tree.levels[-1].keys, tree.levels[-1].parent[before] * _SHIFT + last)
-        level = Level(keys, seen, parent)
-        level.retained = np.zeros(len(keys), bool)
-        level.listed = np.zeros(len(keys))
-        entries, counts = _entry_counts(encoded, SuffixTree(tree.words, tree.counts, tree.tokens, tree.types, [*tree.levels, level]))
-        level.entries, level.counts = entries, counts
-        tree.retain(level)
-        tree.levels.append(level)
+        counts = cut_lineage(_counts(blocks, bitmaps).where(F.col("n") >= MIN_COUNT), "run-counts")
+        # Both parts of a frequent run are frequent, so the shorter runs have them.
+        before = shorter.where(F.col("n") >= MIN_COUNT)
+        followers = counts.join(before.select(F.col("run").alias("suffix"), F.col("p").alias("q")), "suffix")
+        seen = before.select(F.col("run").alias("context"), F.col("n").alias("seen"))
+        sums = followers.groupBy("context").agg(
+            F.sum("n").alias("listed"), F.sum("q").alias("q"), F.sum(F.col("n") * F.log(F.col("n") / F.col("q"))).alias("gain")
+        ).join(seen, "context")
+        # The sum of p * log(p / q) over the followers listed, and over all others as one.
+        left = lambda x: F.least(F.greatest(1 - x, F.lit(1e-12)), F.lit(1.0))
+        rest_p, rest_q = left(F.col("listed") / F.col("seen")), left(F.col("q"))
+        gain = (F.col("gain") - F.col("listed") * F.log("seen")) / F.col("seen") + rest_p * F.log(rest_p / rest_q)
+        kept = sums.withColumn("gain", gain).where((F.col("gain") >= MIN_DIVERGENCE) & (F.col("gain") * F.col("seen") >= MIN_EVIDENCE))
+        total = F.col("seen") + PRIOR_TOKENS
+        contexts = cut_lineage(kept.select("context", total.alias("total"), ((total - F.col("listed")) / total).alias("rest")), "contexts")
+        share = F.coalesce(F.col("n") / F.col("total"), F.lit(0.0))
+        shorter = cut_lineage(followers.join(contexts, "context", "left").select(
+            F.xxhash64("context", "suffix").alias("run"), "n", share.alias("share"), (share + F.coalesce("rest", F.lit(1.0)) * F.col("q")).alias("p")
+        ), "runs")
+        levels.append(last.join(contexts, last["run"] == contexts["context"], "left").select("run", "n", "share", F.coalesce("rest", F.lit(1.0)).alias("rest")))
+        last = shorter.select("run", "n", "share")
+        bitmaps.append(_bitmap(shorter))
+    tree = reduce(DataFrame.unionByName, [*levels, last.withColumn("rest", F.lit(1.0))])
+    return cut_lineage(tree.where("share > 0 OR rest < 1"), "suffix-tree"), bitmaps, tokens, types
 
 
 def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -219,36 +215,53 @@ def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", te
     single-word frequencies, ``score`` from the suffix tree.
     """
     given = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
-    partial = given.where("trains").select("text").mapInPandas(_count_words, "word long, n long")
-    counts = cut_lineage(partial.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
-    types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree = SuffixTree(*_shared_words(counts), tokens, types)
-    encoded = cut_lineage(_encoded(given, tree, given.schema["doc_id"].dataType.simpleString()), "encoded-texts")
-    grow_tree(encoded, tree, depth)
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
-
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        model, parts = shared.value, []
-        for raw in texts:
-            ids = np.frombuffer(raw, np.int32).astype(np.int64)
-            known = ids[ids >= 0]
-            base = np.log10(model.base(model.counts[known])).sum() if len(known) else 0.0
-            parts.append((len(ids), len(known), base, np.log10(model.predict(ids)).sum()))
-        return pd.DataFrame(parts, columns=["n_tokens", "n_known", "base_score", "score"])
-
-    # Rows are told apart by a number of their own, so that repeated IDs don't share their rare words.
-    rows = cut_lineage(encoded.select("doc_id", "trains", "rare", scored("ids").alias("s"), F.monotonically_increasing_id().alias("row")), "shared-scores")
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    share = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + types + 1)))
-    rest = rare.groupBy("row").agg(F.sum(share).alias("rest"), F.count("n").alias("known"))
-    extra = F.coalesce("rest", F.lit(0.0))
-    return rows.drop("rare").join(rest, "row", "left").select(
-        "doc_id",
-        "trains",
-        "s.n_tokens",
-        (F.col("s.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("s.base_score") + extra).alias("base_score"),
-        (F.col("s.score") + extra).alias("score"),
-    )
+    blocks = cut_lineage(_blocks(given), "text-blocks")
+    tree, bitmaps, tokens, types = grow_tree(blocks, depth)
+    shared = documents.sparkSession.sparkContext.broadcast((bitmaps, _most_frequent(tree)))
+    unknown = 1 / (tokens + types + 1)
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch.itertuples():
+                bitmaps, (frequent, _, _) = shared.value
+                for k, (_, hashes, _, _) in enumerate(_runs(*_opened(block), bitmaps[:-1])):
+                    asked = hashes[_may_hold(bitmaps[k], hashes)] if k else hashes
+                    yield pd.DataFrame({"block": block.block, "run": asked[_find(frequent, asked) < 0].view(np.int64)})
+
+    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        block = next(texts.itertuples())
+        ids, words = _opened(block)
+
+        bitmaps, frequent = shared.value
+        answers = answers.sort_values("run")
+        tables = frequent, tuple(answers[c].to_numpy() for c in ("run", "share", "rest"))
+
+        def values(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Share and rest of the runs, and once more those of no run."""
+            share, rest = np.zeros(len(hashes) + 1), np.ones(len(hashes) + 1)
+            for runs, shares, rests in tables:
+                at = _find(runs, hashes)
+                known = np.flatnonzero(at >= 0)
+                share[known], rest[known] = shares[at[known]], rests[at[known]]
+            return share, rest
+
+        levels = _runs(ids, words, bitmaps[:-1])
+        at, hashes, _, _ = next(levels)
+        word_share, rest = (v[at] for v in values(hashes))
+        base = p = np.where(word_share > 0, word_share, unknown)
+        for at, hashes, _, _ in levels:
+            share, longer_rest = (v[at] for v in values(hashes))
+            p = share + np.append(1.0, np.where(ids == 0, 1.0, rest)[:-1]) * p
+            rest = longer_rest
+        starts = np.append(0, np.flatnonzero(ids == 0)[:-1] + 1)
+        total = lambda x: np.add.reduceat(x, starts)
+        return pd.DataFrame({
+            "doc_id": [d["doc_id"] for d in block.docs], "trains": [d["trains"] for d in block.docs],
+            "n_tokens": total(np.ones(len(ids), np.int64)), "n_known": total((word_share > 0).astype(np.int64)),
+            "train_tokens": tokens, "base_score": total(np.log10(base)), "score": total(np.log10(p)),
+        })
+
+    answers = blocks.select("block", "ids", "words").mapInPandas(ask, "block long, run long").join(tree.drop("n"), "run")
+    id_type = given.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)

@@ -158,16 +158,33 @@ def test_suffix_tree_beats_single_words_and_sums_to_one(spark):
     assert math.isclose(found[71].base_score, math.log10(1 / total) * 2 + math.log10(41 / total))
 
 
-def test_a_state_predicts_a_distribution():
-    tree = suffix_tree_lm.SuffixTree(np.arange(3, dtype=np.uint64), np.array([5, 3, 2]), 10, 3)
-    level = suffix_tree_lm.Level(np.array([0, 1]), np.array([5, 3]), np.array([0, 0]), np.array([1, (1 << 20) + 2]), np.array([4, 2]))
-    tree.retain(level)
-    level.retained[:] = True
-    unknown = 1 / (tree.tokens + tree.types + 1)
-    for state in (0, 1):
-        symbols = np.array([0, 1, 2, -1])
-        p = level.blend(np.full(4, state), symbols, np.append(tree.base(tree.counts), unknown))
-        assert math.isclose(p.sum(), 1)
+def test_a_state_predicts_a_distribution(spark):
+    draw = random.Random(10)
+    phrases = ["the red fox", "the blue whale", "one old oak", "the oak"]
+    rows = [(i, " ".join(draw.choices(phrases, k=20)), None) for i in range(60)]
+    texts = table(spark, rows).withColumn("trains", F.lit(True))
+    blocks = suffix_tree_lm._blocks(texts)
+    tree, _, tokens, types = suffix_tree_lm.grow_tree(blocks)
+    found = tree.toPandas()
+    share, rest = found.set_index("run")["share"], found[found["rest"] < 1].set_index("run")["rest"]
+    symbols = suffix_tree_lm.word_hashes([b"", *{w.encode() for _, t, _ in rows for w in t.split()}])
+    assert math.isclose(share[symbols.view(np.int64)].sum() + 1 / (tokens + types + 1), 1)
+    states = [h for h in symbols if np.int64(h.view(np.int64)) in rest.index]
+    assert states
+    for state in states:
+        runs = suffix_tree_lm.run_hashes(np.full(len(symbols), state), symbols).view(np.int64)
+        assert math.isclose(share.reindex(runs).fillna(0).sum() + rest[state.view(np.int64)], 1)
+
+
+def test_contexts_are_learned_however_large_the_corpus(spark, monkeypatch):
+    """A pair seen 30 times predicts as well when it is a tiny part of all words."""
+    monkeypatch.setattr(suffix_tree_lm, "SHARED_RUNS", 20)
+    draw = random.Random(11)
+    filler = [(i, " ".join(f"w{draw.randrange(3000)}" for _ in range(5000)), None) for i in range(100)]
+    pairs = [(1000 + i, "rare pair", None) for i in range(31)]
+    scored = suffix_tree_lm.score_texts(table(spark, filler + pairs), F.col("doc_id") < 1030)
+    held_out = scored.where("doc_id = 1030").first()
+    assert held_out.score > held_out.base_score + 4
 
 
 def test_quality_is_learned_for_held_out_texts(spark):

@@ -8,8 +8,9 @@
 4. Pairs at or above the threshold are links, and links make components. Lists are short, and those of
    dense regions are saturated: a saturated list may miss links. So lists are enlarged to the whole
    component, in pairs of blocks, and links are counted there in full.
-5. The result is audited: the links of a random sample of vectors are counted against all vectors. While
-   too few were found, more cells and rounds follow.
+5. The result is audited: random vectors are compared with all vectors until enough of them have links, and each
+   of these counts alike, whatever the size of its group. While too few links were found, more cells and rounds
+   follow. If they don't suffice, all vectors are compared with all.
 
 Cells, neighbourhoods and components are all dealt in groups of bounded size.
 
@@ -22,6 +23,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,6 +42,7 @@ CELL_ROWS = 128
 PIVOTS_PER_GROUP = 512
 BLOCK_ROWS = 512
 AUDITED = 400
+COMPARED_AT_ONCE = 2000
 WANTED_RECALL = 0.99
 MAX_PASSES = 4
 
@@ -162,21 +166,60 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
     return found.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def _audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of a sample's links that were found; at most ``AUDITED`` vectors are compared with all."""
-    sample = vectors.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "x").toPandas()
-    if sample.empty:
-        return 1.0
-    unit, ids = unit_rows(sample["x"]), sample["id"].to_numpy()
+def _components(vectors: DataFrame, edges: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``(id, component)`` of linked vectors, and their links."""
+    found = connected_components(edges, "u", "v").select(F.col("node").alias("id"), "component")
+    components = cut_lineage(found, "components")
+    return components, cut_lineage(_count_links(vectors, components, threshold), "links")
 
-    def true_links(batches):
-        for batch in batches:
-            linked = (unit @ unit_rows(batch["x"]).T >= threshold) & (ids[:, None] != batch["id"].to_numpy())
-            yield pd.DataFrame({"id": ids, "true": linked @ batch["weight"].to_numpy()})
 
-    true = vectors.mapInPandas(true_links, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    total = true.join(links, "id", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return (total[1] or 0) / total[0] if total[0] else 1.0
+def _samples(vectors: DataFrame, rows: int) -> Iterator[pd.DataFrame]:
+    """All vectors in random order, some at a time."""
+    parts = math.ceil(rows / COMPARED_AT_ONCE)
+    for part in range(parts):
+        yield vectors.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(parts)) == part).toPandas()
+
+
+def _audit(vectors: DataFrame, links: DataFrame, rows: int, threshold: float) -> float:
+    """Mean share of its links that was found for a vector, over ``AUDITED`` vectors with links or all there are."""
+    audited, found = 0, 0.0
+    for sample in _samples(vectors.select("id", "x"), rows):
+        if sample.empty:
+            continue
+        unit, ids = unit_rows(sample["x"]), sample["id"].to_numpy()
+
+        def true_links(batches, unit=unit, ids=ids):
+            for batch in batches:
+                linked = (unit @ unit_rows(batch["x"]).T >= threshold) & (ids[:, None] != batch["id"].to_numpy())
+                yield pd.DataFrame({"id": ids, "true": linked @ batch["weight"].to_numpy()}).query("true > 0")
+
+        true = vectors.mapInPandas(true_links, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
+        share = F.least("true", F.coalesce("links", F.lit(0))) / F.col("true")
+        more = true.join(links, "id", "left").agg(F.count("*"), F.coalesce(F.sum(share), F.lit(0.0))).first()
+        audited, found = audited + more[0], found + more[1]
+        if audited >= AUDITED:
+            break
+    return found / audited if audited else 1.0
+
+
+def _missed_links(vectors: DataFrame, components: DataFrame, rows: int, threshold: float) -> DataFrame:
+    """Links between different components, one for each two, from comparing all vectors with all."""
+    placed = vectors.select("id", "x").join(components, "id", "left").select("x", F.coalesce("component", "id").alias("component"))
+    placed = cut_lineage(placed.withColumn("id", F.xxhash64("x")), "placed-vectors")
+    missed = []
+    for sample in _samples(placed, rows):
+        if sample.empty:
+            continue
+        unit, own = unit_rows(sample["x"]), sample["component"].to_numpy()
+
+        def crossing(batches, unit=unit, own=own):
+            for batch in batches:
+                other = batch["component"].to_numpy()
+                a, b = np.nonzero((unit @ unit_rows(batch["x"]).T >= threshold) & (own[:, None] < other))
+                yield pd.DataFrame({"u": own[a], "v": other[b]}).drop_duplicates()
+
+        missed.append(cut_lineage(placed.mapInPandas(crossing, "u long, v long").distinct(), "missed-links"))
+    return reduce(DataFrame.unionByName, missed)
 
 
 def near_duplicate_vectors(table: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = 0.95) -> DataFrame:
@@ -195,14 +238,14 @@ def near_duplicate_vectors(table: DataFrame, vec_id: str = "vec_id", embedding:
         lists = cut_lineage(_best_lists(edges), "neighbour-lists")
         edges = edges.where("linked").unionByName(cut_lineage(_descend(vectors, lists, rows, threshold, attempt), "descent-edges"))
         edges = edges.unionByName(lists.withColumn("linked", F.lit(False)))
-        components = cut_lineage(
-            connected_components(edges.where("linked"), "u", "v").select(F.col("node").alias("id"), "component"), "components"
-        )
-        links = cut_lineage(_count_links(vectors, components, threshold), "links")
-        recall = _audit(vectors, links, threshold)
+        components, links = _components(vectors, edges.where("linked").select("u", "v"), threshold)
+        recall = _audit(vectors, links, rows, threshold)
         log.info("pass %d found %.4f of the audited links", attempt + 1, recall)
         if recall >= WANTED_RECALL:
             break
+    else:
+        missed = _missed_links(vectors, components, rows, threshold)
+        components, links = _components(vectors, edges.where("linked").select("u", "v").unionByName(missed), threshold)
     found = components.join(links, "id", "left").join(weights, components["id"] == weights["rep"])
     found = found.select("rep", "component", F.coalesce("links", F.lit(0)).alias("links"))
     per_vector = members.select("id", "rep").join(found, "rep", "left").join(weights, "rep")

@@ -60,3 +60,19 @@ def test_linked_vectors(spark):
     want = {(i, int(linked[i].sum()), int(root[i]), bool(root[i] == i)) for i in rows} | {(i, 0, i, True) for i, _ in ODD}
     assert {tuple(r) for r in vector_dedup.near_duplicate_vectors(table(spark, rows, ODD)).collect()} == want
     assert vector_dedup.near_duplicate_vectors(table(spark, {}, [])).count() == 0
+
+
+def test_missed_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    """A search that finds only the large group is noticed, and all vectors are compared."""
+    random = np.random.default_rng(3)
+    group = random.standard_normal(16) + 0.01 * random.standard_normal((150, 16))
+    pairs = np.repeat(random.standard_normal((60, 16)), 2, axis=0) + 0.01 * random.standard_normal((120, 16))
+    rows = dict(enumerate(np.vstack([group, pairs])))
+    only_group = spark.createDataFrame([(i, 0, 1.0, True) for i in range(1, 150)], "u long, v long, sim double, linked boolean")
+    monkeypatch.setattr(vector_dedup, "MAX_PASSES", 1)
+    monkeypatch.setattr(vector_dedup, "_cells", lambda *_: only_group)
+    monkeypatch.setattr(vector_dedup, "_descend", lambda *_: only_group)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(table(spark, rows, [])).collect()}
+    linked = cosines(rows) >= 0.95
+    assert {i: n for i, (n, _) in found.items()} == {i: int(linked[i].sum()) - 1 for i in rows}
+    assert all(found[i][1] == i - i % 2 for i in range(150, 270))

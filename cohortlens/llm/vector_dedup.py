@@ -4,7 +4,8 @@
 2. Random hyperplanes cut the vectors into small cells, several times over. All pairs of a cell are
    compared, which gives each vector a first list of neighbours.
 3. NN-descent: a vector, its neighbours and those that list it are compared with each other, since a
-   neighbour's neighbour is likely a neighbour. Each round keeps the best of old and new.
+   neighbour's neighbour is likely a neighbour. Each round keeps the best of old and new, and rounds go on until
+   few lists change. So pairs of a dense region that no cell compared still find each other.
 4. Pairs at or above the threshold are links, and links make components. Lists are short, and those of
    dense regions are saturated: a saturated list may miss links. So lists are enlarged to the whole
    component, in pairs of blocks, and links are counted there in full.
@@ -43,6 +44,7 @@ PIVOTS_PER_GROUP = 512
 BLOCK_ROWS = 512
 AUDITED = 400
 COMPARED_AT_ONCE = 2000
+SETTLED = 0.01
 WANTED_RECALL = 0.99
 MAX_PASSES = 4
 
@@ -137,6 +139,21 @@ def _descend(vectors: DataFrame, lists: DataFrame, rows: int, threshold: float,
     return dealt.groupBy("group").applyInPandas(compare, _EDGES)
 
 
+def _refine(vectors: DataFrame, edges: DataFrame, rows: int, threshold: float, seed: int) -> DataFrame:
+    """The links and neighbour lists after NN-descent rounds, until less than ``SETTLED`` of the entries are new."""
+    lists = cut_lineage(_best_lists(edges), "neighbour-lists")
+    links = edges.where("linked")
+    while True:
+        found = cut_lineage(_descend(vectors, lists, rows, threshold, seed), "descent-edges")
+        links = links.unionByName(found.where("linked"))
+        before = lists.withColumn("linked", F.lit(False))
+        better = cut_lineage(_best_lists(found.unionByName(before.select("u", "v", "sim", "linked"))), "neighbour-lists")
+        fresh = better.join(lists, ["u", "v"], "left_anti").count()
+        lists, seed = better, seed + MAX_PASSES
+        if fresh <= SETTLED * NEIGHBOURS * rows:
+            return links.unionByName(lists.withColumn("linked", F.lit(False)))
+
+
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """``(id, links)``: weight of the other vectors at or above the threshold within the component."""
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -235,9 +252,7 @@ def near_duplicate_vectors(table: DataFrame, vec_id: str = "vec_id", embedding:
     for attempt in range(MAX_PASSES):
         fresh = cut_lineage(_cells(vectors, rows, 100 + attempt, threshold), "cell-edges")
         edges = fresh if edges is None else edges.unionByName(fresh)
-        lists = cut_lineage(_best_lists(edges), "neighbour-lists")
-        edges = edges.where("linked").unionByName(cut_lineage(_descend(vectors, lists, rows, threshold, attempt), "descent-edges"))
-        edges = edges.unionByName(lists.withColumn("linked", F.lit(False)))
+        edges = _refine(vectors, edges, rows, threshold, attempt)
         components, links = _components(vectors, edges.where("linked").select("u", "v"), threshold)
         recall = _audit(vectors, links, rows, threshold)
         log.info("pass %d found %.4f of the audited links", attempt + 1, recall)

@@ -76,3 +76,15 @@ def test_missed_pairs_are_found_beside_a_large_group(spark, monkeypatch):
     linked = cosines(rows) >= 0.95
     assert {i: n for i, (n, _) in found.items()} == {i: int(linked[i].sum()) - 1 for i in rows}
     assert all(found[i][1] == i - i % 2 for i in range(150, 270))
+
+
+def test_neighbours_in_a_dense_region_are_refined_until_they_settle(spark):
+    """From random neighbours, most pairs of close vectors find each other."""
+    random = np.random.default_rng(4)
+    centre = 3 * random.standard_normal(16)
+    rows = dict(enumerate(np.repeat(centre + random.standard_normal((400, 16)), 2, axis=0) + 0.02 * random.standard_normal((800, 16))))
+    start = [(u, int(v), float(cosines({0: rows[u], 1: rows[int(v)]})[0, 1]), False) for u in rows for v in random.choice(800, 8, replace=False) if u != v]
+    edges = spark.createDataFrame(start, "u long, v long, sim double, linked boolean")
+    members = spark.createDataFrame([(i, v.tolist(), 1) for i, v in rows.items()], "id long, x array<double>, weight long")
+    refined = vector_dedup._refine(members, edges, 800, 0.999, 0).where("NOT linked")
+    assert refined.where("u % 2 = 0 AND v = u + 1").count() >= 0.97 * 400

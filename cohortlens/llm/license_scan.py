@@ -1,8 +1,8 @@
 """Find the licence of every file, in its own text or in the nearest licence file above it.
 
 Lines of all files, and whole licence files, are compared with licence templates: the cosine of their TF-IDF
-vectors has to reach a threshold. A term's weight comes from the number of lines that hold it, over all files; a term
-that no template has weighs as much as one never seen. A line can only reach the threshold for a template with one of
+vectors has to reach a threshold. A term's weight comes from the number of lines that hold it, over all files, so
+common words around a notice weigh little. A line can only reach the threshold for a template with one of
 the template's telling terms, those without which the rest is too light. All other lines are skipped, so few lines are
 ever taken apart.
 
@@ -45,14 +45,13 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def _term_weights(units: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of the templates' terms, and that of a term never seen."""
-    held = F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))
-    total = units.select(F.explode(F.concat(F.array(F.lit("")), held)).alias("term")).groupBy("term").count()
-    counts = {row["term"]: row["count"] for row in total.collect()}  # one row for each template term
-    lines = counts.get("", 0)
-    idf = lambda n: math.log((1 + lines) / (1 + n)) + 1
-    return {term: idf(counts.get(term, 0)) for term in vocabulary}, idf(0)
+def _term_weights(units: DataFrame) -> DataFrame:
+    """``(term, idf)``: inverse document frequency of every term, and under the empty term that of one never seen."""
+    held = F.concat(F.array(F.lit("")), F.array_distinct("terms"))
+    counts = cut_lineage(units.select(F.explode(held).alias("term")).groupBy("term").agg(F.count("*").alias("n")), "term-counts")
+    lines = counts.where("term = ''").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    n = F.when(F.col("term") == "", F.lit(0)).otherwise(F.col("n"))
+    return counts.select("term", (F.log((1 + lines) / (1 + n)) + 1).alias("idf"))
 
 
 def scan_licenses(
@@ -72,7 +71,9 @@ def scan_licenses(
     whole = F.when(is_licence & F.contains("text", F.lit("\n")), F.array("text")).otherwise(F.array().cast("array<string>"))
     units = given.select("path", F.posexplode(F.concat(F.split("text", "\n"), whole)).alias("pos", "unit"))
     units = units.select("path", "pos", _terms(F.col("unit")).alias("terms"))
-    weights, unseen = _term_weights(units, vocabulary)
+    idf = _term_weights(units)
+    known = {row["term"]: row["idf"] for row in idf.where(F.col("term").isin("", *vocabulary)).collect()}  # the templates' terms
+    weights = {term: known.get(term, known.get("", 1.0)) for term in vocabulary}
 
     rows, telling = [], set()
     for name, terms in split.items():
@@ -88,8 +89,7 @@ def scan_licenses(
 
     likely = units.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(telling)))))
     terms = likely.distinct().select("path", "pos", F.explode("terms").alias("term")).groupBy("path", "pos", "term").agg(F.count("*").alias("tf"))
-    idf = F.coalesce(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col("term")], F.lit(unseen))
-    terms = terms.withColumn("weight", F.col("tf") * idf)
+    terms = terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = terms.groupBy("path", "pos").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     # The templates' terms are a handful of rows.
     shared = terms.join(F.broadcast(notices), "term").groupBy("path", "pos", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))

@@ -212,6 +212,13 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_common_words_do_not_hide_a_notice(spark):
+    notice = "And so, as it is a work of it or in it: this work is licensed under the GNU General Public License, version 3."
+    files = [("a.txt", notice), ("b.txt", "\n".join(["and so as it a of or in"] * 300))]
+    found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {"a.txt": "GPL-3.0", "b.txt": None}
+
+
 @pytest.mark.parametrize("operator", [
     line_dedup.delete_repeated_runs,
     minhash_dedup.near_duplicate_documents,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
+    byte_bpe,
     collision_search,
     line_dedup,
     minhash_dedup,
@@ -21,6 +22,7 @@ from cohortlens.llm import (
     suffix_tree_lm,
     url_filter,
     vector_dedup,
+    whitening,
 )
 
 # Host, path and verdict of each rule.
@@ -44,6 +46,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when sources are mixed by weight to 1.5 times all words."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -116,3 +122,23 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     scored = suffix_tree_lm.score_texts(documents, _id_remainder("doc_id", 7) != 2)
     return scored.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level BPE tokens of every text, with digests of the token IDs and of the text decoded from them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    restored = byte_bpe.decode_texts(byte_bpe.encode_texts(documents, ranks_file()), ranks_file())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return restored.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the four leading components, a row for each."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    coordinates = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")
+    return whitening.whiten_vectors(embeddings, components=4).select("*", coordinates).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("found.whitened").alias("whitened"), F.col("found.explained").alias("explained"), "identity_error",
+    )

@@ -21,7 +21,7 @@ def rows():
     found = [(i, v.tolist()) for i, v in enumerate(vectors)]
     # A hot vector, a repeated ID, and vectors that take no part.
     found += [(400 + i, vectors[0].tolist()) for i in range(150)] + [(5, vectors[7].tolist())]
-    return found + [(900, None), (901, [1.0, None, 0, 0, 0, 0]), (902, [float("nan")] * 6), (903, [float("inf")] + [0.0] * 5)]
+    return found + [(900, None), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (902, [float("nan")] * 6), (903, [float("inf")] + [0.0] * 5)]
 
 
 def _expected(rows):

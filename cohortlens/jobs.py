@@ -11,8 +11,26 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import build, dashboard, dimensions, facts, profile, quality_tests, reports, reviews, staging
+from cohortlens.plans import (
+    build,
+    dashboard,
+    deliveries,
+    difficulty,
+    dimensions,
+    evidence,
+    facts,
+    intervals,
+    marts,
+    monitoring,
+    profile,
+    quality_tests,
+    reports,
+    reviews,
+    staging,
+    suspects,
+)
 from cohortlens.plans.model import AssessmentModel
+from cohortlens.session import cut_lineage, scratch_folder
 from cohortlens.sources import store
 from cohortlens.sources.raw import read_source, read_sources
 from cohortlens.streaming.corrections import current_versions
@@ -338,6 +356,72 @@ def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     return quality_tests.run_quality_tests(spark, m.fact, m.dim_session, m.stg_crosswalk, f"{model_home(spark, folder)}-quality")
 
 
+# The evidence behind the indicator
+
+
+def _model_with_evidence(spark: SparkSession, folder: str, *keep: str) -> AssessmentModel:
+    """The model with its eligible events stored once, in the few columns that reports on evidence read."""
+    m = _model(spark, folder)
+    columns = ["learner_id", "__cohort_year", "session_id", "event_id", "score_pct", "use_in_indicator", *keep]
+    m.enriched_events = cut_lineage(m.enriched_events.where("use_in_indicator").select(columns), "evidence")
+    return m
+
+
+def gap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model_with_evidence(spark, folder)
+    return intervals.gap_intervals(m.mart, m.expanded_events)
+
+
+def difficulty_adjusted_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart on scores freed from session difficulty; each session's effect is stored beside the model of ``folder``."""
+    m = _model_with_evidence(spark, folder)
+    return difficulty.adjusted_progression(
+        m.mart, m.coverage_grid, m.enriched_events, m.stg_crosswalk, f"{model_home(spark, folder)}-difficulty"
+    )
+
+
+def evidence_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model_with_evidence(spark, folder)
+    blocks = m.enriched_events.join(m.dim_session.select("session_id", "block"), "session_id", "left")
+    return evidence.evidence_subtotals(marts.expand_eligible_events(blocks, m.stg_crosswalk, keep=("block",)))
+
+
+def competency_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return evidence.competency_correlations(m.mart, m.dim_competency)
+
+
+def learner_term_progress(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model_with_evidence(spark, folder, "assessment_date")
+    return evidence.learner_term_progress(m.mart, marts.expand_eligible_events(m.enriched_events, m.stg_crosswalk, keep=("assessment_date",)))
+
+
+def session_item_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.session_item_analysis(_model(spark, folder).enriched_events.where("use_in_indicator"))
+
+
+def suspected_duplicate_learners(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return suspects.suspected_duplicate_learners(m.stg_learners, m.dim_learner)
+
+
+def events_by_session_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return deliveries.events_by_session_delivery(m.stg_events, m.stg_sessions)
+
+
+def instrument_score_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    events = read_source(spark, folder, "assessment_events", with_load_time=True)
+    return monitoring.instrument_score_shifts(staging.stg_assessment_events(events, keep=("loaded_at",)))
+
+
+def assessed_learners_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct learners per span of load months, from summaries that this run stores in the shared folder."""
+    summaries = scratch_folder(spark, "learners-by-month")
+    monitoring.store_monthly_learners(read_source(spark, folder, "assessment_events", with_load_time=True), summaries)
+    return monitoring.assessed_learners_by_span(spark, summaries)
+
+
 # Profiling
 
 

@@ -12,8 +12,9 @@ when the longest of these runs is covered. Lines that occur once break runs and
 
 Defined results: NULL, empty and blank texts stay as they are; documents without a repeated run are not
 touched; a text of which every line is a later copy becomes empty; within one document a later copy of its own
-lines counts too; "earlier" means the smaller document ID, then the earlier line; rows that repeat an ID are one
-document to the search, and the same lines go from each; an empty table stays empty; all columns are kept.
+lines counts too; "earlier" means the smaller document ID, then the earlier line; rows that share an ID but not a text
+are documents of their own; rows that repeat ID and text are one document, and the same lines go from each; rows
+without an ID stay as they are; an empty table stays empty; all columns are kept.
 """
 
 from __future__ import annotations
@@ -25,14 +26,22 @@ from cohortlens.llm.words import word_count
 from cohortlens.session import cut_lineage
 
 MIN_WORDS = 50
+# Documents that lose lines are marked by a hash of their ID; so few marks can be sent to every executor.
+MARKS = 1 << 20
+
+
+def _document(doc_id: str, text: str) -> Column:
+    """What tells documents apart, in the order in which their lines count."""
+    return F.struct(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text"))
 
 
 def _repeated_lines(documents: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
     """``(id, pos, run, line, words, upto)``: lines that occur more than once, in runs of enough words."""
-    lines = documents.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("pos", "text")).select(
+    given = documents.where(F.col(doc_id).isNotNull())
+    lines = given.select(_document(doc_id, text).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("pos", "text")).select(
         "id", "pos", F.xxhash64("text").alias("line"), word_count(F.col("text")).alias("words")
     )
-    lines = cut_lineage(lines.where("id IS NOT NULL"), "lines")
+    lines = cut_lineage(lines, "lines")
     repeated = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     by_place = Window.partitionBy("id").orderBy("pos")
     runs = lines.join(repeated, "line").dropDuplicates(["id", "pos"]).withColumn("run", F.col("pos") - F.row_number().over(by_place))
@@ -103,7 +112,16 @@ def delete_repeated_runs(documents: DataFrame, doc_id: str = "doc_id", text: str
     """The documents without later copies of repeated line runs."""
     copies = later_copies(documents, doc_id, text, min_words)
     places = copies.select("id", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("length") - 1)).alias("pos"))
-    deleted = cut_lineage(places.groupBy("id").agg(F.collect_set("pos").alias("__deleted")), "deleted-lines")
-    joined = documents.join(deleted.withColumnRenamed("id", "__id"), F.col(doc_id) == F.col("__id"), "left")
+    deleted = places.groupBy("id").agg(F.collect_set("pos").alias("__deleted"))
+    deleted = cut_lineage(deleted.select(F.col("id.doc").alias("__doc"), F.col("id.text").alias("__text"), "__deleted"), "deleted-lines")
+
+    # Only documents that may lose lines meet the join; all others keep their texts where they are.
+    mark = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS)).alias("__mark")
+    marks = F.broadcast(deleted.select(mark("__doc")).distinct())
+    marked = documents.select("*", mark(doc_id))
+    same = (F.col(doc_id) == F.col("__doc")) & (F.xxhash64(text) == F.col("__text"))
+    touched = marked.join(marks, "__mark", "left_semi").join(deleted, same, "left")
     new_text = F.when(F.col("__deleted").isNull(), F.col(text)).otherwise(_without(F.col(text), F.col("__deleted")))
-    return joined.select(*[new_text.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    changed = touched.select(*[new_text.alias(c) if c == text else column for c, column in zip(documents.columns, columns, strict=True)])
+    return marked.join(marks, "__mark", "left_anti").select(*columns).union(changed)

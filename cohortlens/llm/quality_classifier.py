@@ -116,6 +116,12 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 5) -> tuple[
     return (vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 
+def _fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = sorted(row for batch in batches for row in batch.itertuples(index=False, name=None))
+    weights, bias = fit([(np.frombuffer(b, np.int32), np.frombuffer(c, np.int32), label) for b, c, label in rows])
+    yield pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
+
+
 def train(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
     """Fit on up to ``training_documents`` labelled texts, chosen by a hash of their IDs.
 
@@ -124,9 +130,10 @@ def train(documents: DataFrame, labels: DataFrame, training_documents: int = TRA
     chosen = labels.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "label").limit(training_documents)
     # At most training_documents short rows, so every task can hold them.
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    table = texts.mapInPandas(_feature_counts, "buckets binary, counts binary, label int").collect()
-    rows = sorted((r["buckets"], r["counts"], r["label"]) for r in table)
-    return fit([(np.frombuffer(b, np.int32), np.frombuffer(c, np.int32), label) for b, c, label in rows])
+    features = texts.mapInPandas(_feature_counts, "buckets binary, counts binary, label int")
+    # One task fits them, and only the model comes back.
+    fitted = features.repartition(1).mapInPandas(_fit_all, "weights binary, bias double").collect()
+    return (np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias) if fitted else fit([])
 
 
 def score_quality(documents: DataFrame, model: tuple[np.ndarray, float], text: str = "text", score: str = "score") -> DataFrame:

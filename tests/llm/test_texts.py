@@ -56,6 +56,15 @@ def test_later_copies_of_line_runs_go(spark):
     assert {r.doc_id: r.text for r in found.collect()} == repeated_runs(texts, 7)
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    texts = [f"{words('common')}\n{words('one')}", f"{words('two')}\n{words('common')}", f"{words('three')}\n{words('four')}"]
+    rows = [(7, texts[0], None), (7, texts[1], None), (7, texts[2], None), (None, texts[0], None), (None, texts[0], None)]
+    found = [r.text for r in line_dedup.delete_repeated_runs(table(spark, rows)).collect() if r.doc_id]
+    lines = "\n".join(found).split("\n")
+    assert len(found) == 3 and sorted(x for x in lines if x) == sorted(map(words, ["common", "one", "two", "three", "four"]))
+
+
 def test_near_copies_share_a_component(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(400)]

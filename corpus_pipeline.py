@@ -4,7 +4,8 @@ Each stage takes (spark, documents, folder of the tables) and works on all that
 every stage's result in the shared folder and reads it back for the next, so a lost executor costs one stage's tasks.
 
 Defined results: all stages take NULL texts and sources, repeated rows, further columns and empty tables, by the rules
-of the operators they call.
+of the operators they call. Documents without an ID are never near duplicates, so they stay. Rows that share an ID are
+judged by it together; of rows that also share their text one stays. ``n_chars`` is brought up to date where it exists.
 """
 
 from __future__ import annotations
@@ -27,17 +28,18 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str)
 
 def delete_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of repeated line runs; those that held nothing else go."""
-    rest = line_dedup.delete_repeated_runs(documents)
-    emptied = (F.col("text") == "") & (F.coalesce("n_chars", F.lit(0)) > 0)
-    length = F.coalesce(F.char_length("text").cast("long"), F.col("n_chars"))
-    return rest.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", length)
+    measured = documents.withColumn("__length", F.coalesce(F.char_length("text"), F.lit(0)))
+    rest = line_dedup.delete_repeated_runs(measured)
+    emptied = (F.coalesce("text", F.lit("")) == "") & (F.col("__length") > 0)
+    rest = rest.where(~emptied).drop("__length")
+    return rest.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), F.col("n_chars"))) if "n_chars" in rest.columns else rest
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     found = minhash_dedup.near_duplicate_documents(documents)
-    kept = found.where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*_columns(documents))
+    gone = found.where("NOT kept").select("doc_id")
+    return documents.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*_columns(documents))
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

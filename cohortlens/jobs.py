@@ -40,6 +40,15 @@ def _model(spark: SparkSession, folder: str) -> AssessmentModel:
     return AssessmentModel.from_folder(spark, folder)
 
 
+def _model_with_evidence(spark: SparkSession, folder: str, *keep: str, unused: bool = False) -> AssessmentModel:
+    """The model with its eligible events, or all, stored once in the few columns that reports on evidence read."""
+    m = _model(spark, folder)
+    columns = ["learner_id", "__cohort_year", "session_id", "event_id", "score_pct", "use_in_indicator", *keep]
+    events = m.enriched_events if unused else m.enriched_events.where("use_in_indicator")
+    m.enriched_events = cut_lineage(events.select(columns), "evidence")
+    return m
+
+
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_source(spark, folder, name)
 
@@ -239,8 +248,8 @@ def progression_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    return reports.kpi_summary(m.dim_learner, m.mart, m.fact)
+    m = _model_with_evidence(spark, folder, unused=True)
+    return reports.kpi_summary(m.dim_learner, m.mart, m.enriched_events)
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,14 +368,6 @@ def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
 # The evidence behind the indicator
 
 
-def _model_with_evidence(spark: SparkSession, folder: str, *keep: str) -> AssessmentModel:
-    """The model with its eligible events stored once, in the few columns that reports on evidence read."""
-    m = _model(spark, folder)
-    columns = ["learner_id", "__cohort_year", "session_id", "event_id", "score_pct", "use_in_indicator", *keep]
-    m.enriched_events = cut_lineage(m.enriched_events.where("use_in_indicator").select(columns), "evidence")
-    return m
-
-
 def gap_intervals(spark: SparkSession, folder: str) -> DataFrame:
     m = _model_with_evidence(spark, folder)
     return intervals.gap_intervals(m.mart, m.expanded_events)
@@ -496,7 +497,7 @@ def repeated_event_ids(spark: SparkSession, folder: str) -> DataFrame:
 def quality_findings_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return profile.quality_findings_summary(m.raw_learners, m.raw_sessions, m.raw_crosswalk, m.raw_events,
-                                            m.dim_learner, m.fact, m.mart)
+                                            m.dim_learner, m.fact, m.coverage_grid)
 
 
 def profile_source_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,10 +223,12 @@ def quality_findings_summary(
     events: DataFrame,
     dim_learner: DataFrame,
     fact: DataFrame,
-    mart: DataFrame,
+    coverage_grid: DataFrame,
 ) -> DataFrame:
     """Sixteen source sizes and defect counts as (measure, value) rows.
 
+    The mart has exactly the rows of ``coverage_grid``, so its size is known before any score is read.
+
     One aggregation per table (each a single row), joined side by side and unpivoted.
     """
     def cnt(cond=None):
@@ -253,7 +255,7 @@ def quality_findings_summary(
             cnt(F.col("use_in_indicator")).alias("eligible_events"),
             cnt(F.col("use_in_indicator") & F.col("has_orphan_session")).alias("eligible_orphan_session_events"),
         ),
-        mart.agg(cnt().alias("mart_rows")),
+        coverage_grid.agg(cnt().alias("mart_rows")),
     ]
     wide = parts[0]
     for p in parts[1:]:

@@ -24,8 +24,11 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def kpi_summary(dim_learner: DataFrame, mart: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row of headline figures; one aggregation per input table, joined as single rows."""
+def kpi_summary(dim_learner: DataFrame, mart: DataFrame, events: DataFrame) -> DataFrame:
+    """One row of headline figures; one aggregation per input table, joined as single rows.
+
+    Of the events only ``use_in_indicator`` is read.
+    """
     status = F.col("monitor_status")
     learners = dim_learner.agg(_count_if(F.col("status") == config.ACTIVE_STATUS).alias("active_learners"))
     pairs = mart.agg(
@@ -34,8 +37,8 @@ def kpi_summary(dim_learner: DataFrame, mart: DataFrame, fact: DataFrame) -> Dat
         _count_if(status == "strength").alias("strength_pairs"),
         _count_if(status == "limited_evidence").alias("limited_evidence_pairs"),
     )
-    events = fact.agg(_count_if(~F.col("use_in_indicator")).alias("not_indicator_events"))
-    return learners.crossJoin(pairs).crossJoin(events).select(
+    unused = events.agg(_count_if(~F.col("use_in_indicator")).alias("not_indicator_events"))
+    return learners.crossJoin(pairs).crossJoin(unused).select(
         "active_learners", "monitor_pairs", "monitor_learners", "strength_pairs",
         "limited_evidence_pairs", "not_indicator_events",
     )
@@ -74,8 +77,7 @@ def follow_up_list(mart: DataFrame) -> DataFrame:
     flagged = mart.where(F.col("monitor_status").isin("monitor", "strength"))
     return flagged.select(*FOLLOW_UP_COLUMNS).orderBy(
         F.when(F.col("monitor_status") == "monitor", 0).otherwise(1),
-        # Rounded as in the status rule, so gaps equal but for binary noise tie on learner.
-        F.round("gap_from_cohort_median_pct", config.GAP_ROUND_DIGITS).asc_nulls_last(),
+        F.asc_nulls_last("gap_from_cohort_median_pct"),
         F.asc_nulls_last("learner_id"),
         F.asc_nulls_last("competency_domain"),
     )
@@ -132,12 +134,16 @@ def coverage_reason() -> F.Column:
     )
 
 
-def coverage_reasons(fact: DataFrame) -> DataFrame:
-    return (
+def coverage_reasons(fact: DataFrame, top: int | None = None, capitalized: bool = False) -> DataFrame:
+    """Events per reason, largest first; for readers the ``top`` reasons, each with a capital first letter."""
+    counts = (
         fact.groupBy(coverage_reason().alias("reason"))
         .agg(F.count(F.lit(1)).alias("event_count"))
         .orderBy(F.desc_nulls_last("event_count"), F.asc_nulls_last("reason"))
     )
+    counts = counts if top is None else counts.limit(top)
+    first = F.concat(F.upper(F.left("reason", F.lit(1))), F.substr("reason", F.lit(2)))
+    return counts.withColumn("reason", first) if capitalized else counts
 
 
 def cohort_median_scores(

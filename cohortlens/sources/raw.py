@@ -39,11 +39,11 @@ def select_text_columns(
     return df.select(*[_as_text(df, c) for c in columns], *extra)
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """A CSV with a header, every field read as text with its padding; columns bound by name.
 
     An empty field is NULL, quoted or not. Line breaks within fields stay as they are, but for files
-    whose own lines end in CR LF: there Spark reads a field's CR LF as LF.
+    whose own lines end in CR LF: there Spark reads a field's CR LF as LF. ``keep`` names load times, read as timestamps.
     """
     df = (
         spark.read.option("header", True)
@@ -54,8 +54,9 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    text = select_text_columns(df, columns, path)
-    return text.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in text.columns])
+    text = select_text_columns(df, columns, path, keep)
+    fields = {c: F.nullif(F.col(c), F.lit("")) for c in text.columns}
+    return text.select(*[(v.cast("timestamp_ntz") if c in keep else v).alias(c) for c, v in fields.items()])
 
 
 def read_raw_table(
@@ -69,7 +70,7 @@ def read_raw_table(
     (guessed from the path when omitted)."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return read_raw_csv(spark, path, columns)
+        return read_raw_csv(spark, path, columns, tuple(keep))
     return select_text_columns(spark.read.format(fmt).load(path), columns, path, keep)
 
 

@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARACTERS = 1 << 20
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 200_000
+# Texts whose tokens are held at once; Spark hands over thousands.
+TEXTS_AT_ONCE = 256
 SHORT_PIECE = 100
 SCAN_WIDTH = 64
 
@@ -250,6 +252,10 @@ class ByteEncoder:
         return self.vocabulary[source].tobytes()
 
 
+def _slices(length: int) -> Iterator[slice]:
+    return (slice(at, at + TEXTS_AT_ONCE) for at in range(0, length, TEXTS_AT_ONCE))
+
+
 @cache
 def _encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
@@ -264,8 +270,8 @@ def encode_texts(documents: DataFrame, ranks_path: str, text: str = "text", ids:
     @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks_path)
-        for batch in batches:
-            found = encoder.encode(batch.to_pylist())
+        for texts in (batch[part] for batch in batches for part in _slices(len(batch))):
+            found = encoder.encode(texts.to_pylist())
             bounds = np.cumsum([0, *map(len, found)]) // 4
             tokens = np.frombuffer(b"".join(found), "<i4")
             ends = np.append(0, np.cumsum(encoder.lengths[tokens]))
@@ -284,7 +290,7 @@ def decode_texts(encoded: DataFrame, ranks_path: str, ids: str = "ids", offsets:
     def restored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks_path)
         rows = lambda lists: np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
-        for tokens, starts in batches:
+        for tokens, starts in ((a[part], b[part]) for a, b in batches for part in _slices(len(a))):
             yield pa.array(map(encoder.decode, rows(tokens), rows(starts)), pa.binary())
 
     return encoded.withColumn(decoded, restored(F.col(f"`{ids}`"), F.col(f"`{offsets}`")))

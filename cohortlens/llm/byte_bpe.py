@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARACTERS = 1 << 20
-KNOWN_PIECES = 200_000
+BLOCK_CHARACTERS = 1 << 17
+KNOWN_PIECES = 50_000
 # Texts whose tokens are held at once; Spark hands over thousands.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
 SHORT_PIECE = 100
 SCAN_WIDTH = 64
 

@@ -1 +1 @@
-"""Generic table operators: size-checked joins, lineage summaries, medians, components, grids."""
+"""Generic table operators: joins, lineage summaries, medians, components, grids."""

@@ -1,10 +1,8 @@
 """The event fact: every assessment record, flagged for orphans, links and eligibility.
 
-Dimension sides are reduced to one row per key before joining, so events never multiply. The
-session and crosswalk sides are bounded by the curriculum and are broadcast after being counted;
-the learner side grows with the roster and is broadcast only while its counted size allows,
-otherwise the join shuffles on learner_id and adaptive execution splits the partitions of very
-active learners.
+Dimension sides are reduced to one row per key before joining, so events never multiply. Spark
+chooses between broadcast and shuffle by the sizes it sees, and adaptive execution splits the
+partitions of very active learners.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Both are streaming aggregations whose state is one row per class or reason, kept
 state store and checkpoint. After every micro-batch the complete, small result is stored as a new
 snapshot named by the batch id, so a batch replayed after a restart rewrites the same counts
 instead of adding them twice. Roster, sessions and crosswalk are read whole as static tables and
-joined to the stream, broadcast after their sizes are counted.
+joined to the stream.
 """
 
 from __future__ import annotations

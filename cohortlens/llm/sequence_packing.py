@@ -17,10 +17,14 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +36,18 @@ CAPACITY = 4096
 WINDOWS_PER_GROUP = 96
 END_TOKEN = 2
 KNOWN_WORDS = 500_000
-DOCUMENTS_AT_ONCE = 200
+DOCUMENTS_AT_ONCE = 1000
+
+# Letters of Latin-1 in UTF-8, then ASCII punctuation without the apostrophe, which may belong to the letters.
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
-    """Token IDs of words as little-endian 32-bit bytes, remembered across batches of a worker.
+    """Token IDs of texts as little-endian 32-bit bytes, with words remembered across batches of a worker.
 
-    The tokenizer splits at white space before anything else, so a text's IDs are its words' IDs
-    one after another.
+    The tokenizer splits at white space before anything else, so a text's IDs are its words' IDs one after another. Most
+    of its time goes into normalizing and splitting. So if it ignores case and parts letters from punctuation, ordinary
+    words are parted here, and the tokenizer's merges are applied to their letters directly.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,21 +55,57 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # Two generations: when the newer is full the older goes, and words still in use have moved on by then.
+        self.model, splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        latin = [c for c in map(chr, range(0xC0, 0x100)) if c.isalpha()]
+        # How the tokenizer writes letters for its merges, such as one sign for each byte.
+        self.written = {ord(c): "".join(part for part, _ in splitter.pre_tokenize_str(c)) for c in latin} if splitter else {}
         self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        probes = [b"Word?!", b"w\xC3\xB6rd,", "\u00c9T\u00c9...".encode()]
+        self.parts_words = self._encode_each(probes) == [self._encode_plain(*PLAIN_WORD.fullmatch(w).groups()) for w in probes]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        documents = [text.encode("utf-8", "replace").split() if text else [] for text in texts]
+        words = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.large_string()))
+        coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
+        ids = self._encode_words(coded.dictionary.to_pylist())
+        # Every word's IDs are copied from their place among those of the distinct words.
+        place = coded.indices.to_numpy()
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins = np.cumsum(lengths) - lengths
+        taken = lengths[place]
+        ends = np.append(0, np.cumsum(taken))
+        source = np.repeat(begins[place] - ends[:-1], taken) + np.arange(ends[-1])
+        tokens = np.frombuffer(b"".join(ids), "<u4")[source]
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        return [tokens[start:end].tobytes() for start, end in zip(bounds, bounds[1:], strict=False)]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Token IDs of distinct words."""
         if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        new = set().union(*documents).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        new = list(new - again)
-        encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in documents]
+            self.known = {}
+        ids = list(map(self.known.get, words))
+        others = []
+        for i, found in enumerate(ids):
+            if found is None:
+                word = words[i]
+                match = PLAIN_WORD.fullmatch(word) if self.parts_words else None
+                if match:
+                    ids[i] = self.known[word] = self._encode_plain(*match.groups())
+                else:
+                    others.append(i)
+        for i, found in zip(others, self._encode_each([words[i] for i in others]), strict=True):
+            ids[i] = self.known[words[i]] = found
+        return ids
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _encode_plain(self, letters: bytes, marks: bytes) -> bytes:
+        if marks and marks not in self.known:
+            self.known[marks] = self._encode_each([marks])[0]
+        tokens = self.model.tokenize(letters.decode().lower().translate(self.written))
+        ids = array("I", [token.id for token in tokens]).tobytes()
+        return ids + self.known[marks] if marks else ids
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -35,7 +35,7 @@ from cohortlens.session import cut_lineage
 CAPACITY = 4096
 WINDOWS_PER_GROUP = 96
 END_TOKEN = 2
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 DOCUMENTS_AT_ONCE = 1000
 
 # Letters of Latin-1 in UTF-8, then ASCII punctuation without the apostrophe, which may belong to the letters.
@@ -66,17 +66,12 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         words = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.large_string()))
         coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
-        ids = self._encode_words(coded.dictionary.to_pylist())
-        # Every word's IDs are copied from their place among those of the distinct words.
-        place = coded.indices.to_numpy()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins = np.cumsum(lengths) - lengths
-        taken = lengths[place]
-        ends = np.append(0, np.cumsum(taken))
-        source = np.repeat(begins[place] - ends[:-1], taken) + np.arange(ends[-1])
-        tokens = np.frombuffer(b"".join(ids), "<u4")[source]
-        bounds = ends[words.offsets.to_numpy()].tolist()
-        return [tokens[start:end].tobytes() for start, end in zip(bounds, bounds[1:], strict=False)]
+        ids = pa.array(self._encode_words(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        # The IDs of all words lie one after another, so a text's are one stretch of them.
+        _, ends, stored = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        stored = memoryview(stored or b"")
+        return [bytes(stored[start:end]) for start, end in zip(bounds, bounds[1:], strict=False)]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Token IDs of distinct words."""

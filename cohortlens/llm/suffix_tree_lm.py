@@ -27,12 +27,13 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.words import lower_words, word_hashes
+from cohortlens.llm.words import word_hashes
 from cohortlens.session import cut_lineage
 
 DEPTH = 2
@@ -41,6 +42,7 @@ MIN_DIVERGENCE = 0.002
 MIN_EVIDENCE = 10.0
 PRIOR_TOKENS = 20.0
 BLOCK_TOKENS = 2_000_000
+PART_BYTES = 2_000_000
 MAX_BITS = 1 << 29
 SHARED_RUNS = 1 << 20
 
@@ -103,6 +105,28 @@ def _may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``PART_BYTES`` of text, so that few words are held at once."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(size // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
+def _word_places(texts: pa.Array, words: dict[bytes, int]) -> np.ndarray:
+    """Each word's place in ``words``, which takes up new ones, and a 0 after each text."""
+    # Splitting reads a slice of an array from the wrong place, so the texts are copied first.
+    copied = pa.array([text or "" for text in texts.to_pylist()], pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(copied))
+    coded = split.flatten().cast(pa.large_binary()).dictionary_encode()
+    known = [words.setdefault(w, len(words)) for w in coded.dictionary.to_pylist()]
+    places = np.array(known, np.int32)[coded.indices.to_numpy()]
+    # White space at either end of a text leaves an empty word.
+    real = places != 0
+    ends = np.append(0, np.cumsum(real))[split.offsets.to_numpy()[1:]]
+    return np.insert(places[real], ends, 0)
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Texts in blocks: places in the block's own list of words, an end token after each text."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -115,17 +139,16 @@ def _blocks(documents: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("doc_id", id_kind), ("trains", pa.bool_())]))
             columns = {
                 "block": pa.array([next(numbers)], pa.int64()), "docs": pa.array([docs], kind),
-                "ids": pa.array([np.array(ids, np.int32).tobytes()], pa.binary()), "words": pa.array([word_hashes(list(words)).tobytes()], pa.binary()),
+                "ids": pa.array([np.concatenate(ids).tobytes()], pa.binary()), "words": pa.array([word_hashes(list(words)).tobytes()], pa.binary()),
             }
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             id_kind = batch.schema.field("doc_id").type
-            for doc_id, text, trains in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "trains")), strict=True):
-                docs.append({"doc_id": doc_id, "trains": trains})
-                ids.extend([words.setdefault(w, len(words)) for w in lower_words(text)])
-                ids.append(0)
-                if len(ids) >= BLOCK_TOKENS:
+            for part in _parts(batch):
+                docs.extend(part.select(["doc_id", "trains"]).to_pylist())
+                ids.append(_word_places(part.column("text"), words))
+                if sum(map(len, ids)) >= BLOCK_TOKENS:
                     yield block()
                     docs, ids, words = [], [], {b"": 0}
         if docs:
@@ -140,37 +163,40 @@ def _runs(ids: np.ndarray, words: np.ndarray, bitmaps: list[np.ndarray]) -> Iter
 
     Runs longer than a word are listed if both their parts may be frequent; none goes past the end of a text.
     """
-    at, hashes = ids.astype(np.int64), words
+    at, hashes = ids, words
     yield at, hashes, hashes, hashes
     for bitmap in bitmaps:
         frequent = np.append(_may_hold(bitmap, hashes), False)[at]
         ends = np.flatnonzero(frequent[1:] & frequent[:-1] & (ids[:-1] != 0)) + 1
-        found, pairs = pd.factorize(at[ends - 1] << 32 | at[ends])
+        found, pairs = pd.factorize(at[ends - 1].astype(np.int64) << 32 | at[ends])
         context, suffix = hashes[pairs >> 32], hashes[pairs & _LOW]
-        at, hashes = np.full(len(ids), -1), run_hashes(context, suffix)
+        at, hashes = np.full(len(ids), -1, np.int32), run_hashes(context, suffix)
         at[ends] = found
         yield at, hashes, context, suffix
 
 
-def _opened(block) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(block.ids, np.int32), np.frombuffer(block.words, np.uint64)
+def _opened(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and word hashes of a block, read where they lie."""
+    return tuple(np.frombuffer(batch.column(c)[i].as_buffer(), kind) for c, kind in (("ids", np.int32), ("words", np.uint64)))
 
 
 def _counts(blocks: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
     """``(context, suffix, n)``: how often runs one word longer than the last bitmap's occur in training texts."""
     shared = blocks.sparkSession.sparkContext.broadcast(bitmaps)
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.itertuples():
-                ids, words = _opened(block)
+            for i in range(batch.num_rows):
+                ids, words = _opened(batch, i)
                 *_, (at, hashes, context, suffix) = _runs(ids, words, shared.value)
-                trains = np.repeat([d["trains"] for d in block.docs], np.diff(np.flatnonzero(ids == 0), prepend=-1))
+                learned = batch.column("docs")[i].values.field("trains").to_numpy(zero_copy_only=False)
+                trains = np.repeat(learned, np.diff(np.flatnonzero(ids == 0), prepend=-1))
                 n = np.bincount(at[trains & (at >= 0)], minlength=len(hashes))
                 seen = n > 0
-                yield pd.DataFrame({"context": context[seen].view(np.int64), "suffix": suffix[seen].view(np.int64), "n": n[seen]})
+                columns = {"context": context[seen].view(np.int64), "suffix": suffix[seen].view(np.int64), "n": n[seen]}
+                yield pa.RecordBatch.from_pydict(columns)
 
-    found = blocks.mapInPandas(tally, "context long, suffix long, n long")
+    found = blocks.mapInArrow(tally, "context long, suffix long, n long")
     return found.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
@@ -220,18 +246,18 @@ def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", te
     shared = documents.sparkSession.sparkContext.broadcast((bitmaps, _most_frequent(tree)))
     unknown = 1 / (tokens + types + 1)
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.itertuples():
+            for i, block in enumerate(batch.column("block").to_pylist()):
                 bitmaps, (frequent, _, _) = shared.value
-                for k, (_, hashes, _, _) in enumerate(_runs(*_opened(block), bitmaps[:-1])):
+                for k, (_, hashes, _, _) in enumerate(_runs(*_opened(batch, i), bitmaps[:-1])):
                     asked = hashes[_may_hold(bitmaps[k], hashes)] if k else hashes
-                    yield pd.DataFrame({"block": block.block, "run": asked[_find(frequent, asked) < 0].view(np.int64)})
+                    asked = asked[_find(frequent, asked) < 0].view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"block": np.full(len(asked), block), "run": asked})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = next(texts.itertuples())
-        ids, words = _opened(block)
-
+        ids, words = np.frombuffer(block.ids, np.int32), np.frombuffer(block.words, np.uint64)
         bitmaps, frequent = shared.value
         answers = answers.sort_values("run")
         tables = frequent, tuple(answers[c].to_numpy() for c in ("run", "share", "rest"))
@@ -261,7 +287,7 @@ def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", te
             "train_tokens": tokens, "base_score": total(np.log10(base)), "score": total(np.log10(p)),
         })
 
-    answers = blocks.select("block", "ids", "words").mapInPandas(ask, "block long, run long").join(tree.drop("n"), "run")
+    answers = blocks.select("block", "ids", "words").mapInArrow(ask, "block long, run long").join(tree.drop("n"), "run")
     id_type = given.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)

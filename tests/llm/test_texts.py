@@ -7,8 +7,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm import (
     license_scan,
@@ -20,6 +22,7 @@ from cohortlens.llm import (
     suffix_tree_lm,
     url_filter,
 )
+from cohortlens.llm.words import lower_words
 
 SCHEMA = "doc_id long, text string, source string, score string"
 
@@ -131,8 +134,6 @@ def test_longest_rule_decides(spark):
 
 
 def test_packed_sequences_hold_every_token_once(spark):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, draw = Tokenizer.from_file(path), random.Random(7)
     texts = {i: " ".join(draw.choice(["Hello,", "it's", "été\u00a0là", "x1", "\n"]) for _ in range(draw.randint(0, 90))) for i in range(80)}
@@ -237,3 +238,21 @@ def test_common_words_do_not_hide_a_notice(spark):
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_words_are_placed_alike_in_every_part_of_a_batch(monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "PART_BYTES", 12)
+    texts = [None, " One two\tone ", "", "two three", " \n", "\u00c9t\u00e9 ONE", "three"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    parts, words = list(suffix_tree_lm._parts(batch)), {b"": 0}
+    places = [suffix_tree_lm._word_places(part.column("text"), words) for part in parts]
+    assert len(parts) > 1
+    assert [list(words)[i] for place in places for i in place] == [w for text in texts for w in [*lower_words(text), b""]]
+
+
+def test_words_parted_before_the_tokenizer_keep_their_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up words around the border of what is parted: marks, apostrophes, accents, special tokens in the text.
+    texts = [None, "", " ", "Word?! it's 'RE word's. \u00c9T\u00c9... e\u0301. \u0130. a\u00d7b, x<|endoftext|> <|ENDOFTEXT|>. 19th, \u03a3\u03a3. \u4f60\u597d!"]
+    expected = [Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in sequence_packing.WordEncoder(path).encode(texts)] == expected

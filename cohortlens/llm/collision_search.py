@@ -35,6 +35,7 @@ LINES = 32
 FOUND = 0.995
 # No two unit vectors are further apart than the last radius.
 RADII = (0.2, 0.3, 0.45, 0.6, 0.75, 0.9, 1.05, 1.15, 1.25, 1.4, 2.0)
+ROUNDING = 1e-12
 BLOCK_ROWS = 8192
 BATCH_QUERIES = 1024
 
@@ -88,9 +89,10 @@ class CollisionIndex:
             if len(found) >= k:
                 kth = np.partition(cosines[found], -k)[-k]
                 if last or 2 - 2 * kth <= radius * radius:
-                    found = found[cosines[found] >= kth]
+                    found = found[cosines[found] >= kth - ROUNDING]
                     break
-        return found, cosines[found]
+        # Products of whole matrices round by their shape. Summed row by row, equal vectors get equal cosines in every block.
+        return found, (self.rows[found] * query).sum(axis=1)
 
 
 def nearest_neighbours(

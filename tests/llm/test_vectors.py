@@ -43,6 +43,16 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.95 * 5 * len(got)
 
 
+def test_equal_vectors_rank_by_id_in_every_block(spark):
+    centres = np.random.default_rng(5).standard_normal((40, 16))
+    rows = {i: centres[i % 40] for i in range(400)}
+    found = collision_search.nearest_neighbours(table(spark, rows, ODD), F.col("vec_id") % 9 == 0, k=5, block_rows=70, batch_queries=16)
+    got: dict = {}
+    for r in sorted(found.collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i in range(q % 40, 400, 40) if i != q][:5] for q in range(0, 400, 9)}
+
+
 def test_fewer_candidates_than_asked_for(spark):
     rows = {0: np.ones(16), 1: np.arange(16.0), 2: -np.ones(16)}
     found = collision_search.nearest_neighbours(table(spark, rows, ODD), F.col("vec_id") == 0)

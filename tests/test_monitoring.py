@@ -137,6 +137,14 @@ def test_alike_learners(spark):
     }
 
 
+def test_emails_are_paired_without_a_broadcast(spark):
+    emails = spark.createDataFrame([("ann@example.edu",), ("anna@example.edu",), ("bob@example.edu",)], "email string")
+    found = suspects.neighbouring_emails(emails)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.collect() == [("ann@example.edu", "anna@example.edu")]
+
+
 def expected_alerts(rows: pd.DataFrame, medians: dict) -> list[tuple]:
     """Every change of status, load time by load time."""
     found = []

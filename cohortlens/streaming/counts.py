@@ -17,6 +17,7 @@ from cohortlens.plans.facts import enriched_events
 from cohortlens.plans.reports import coverage_reason
 from cohortlens.plans.staging import stg_assessment_events, stg_competency_crosswalk, stg_curricular_experiences
 from cohortlens.plans.staging import stg_learners
+from cohortlens.session import cut_lineage
 from cohortlens.streaming import snapshots
 from cohortlens.streaming.ingest import event_stream
 
@@ -74,12 +75,12 @@ def stream_coverage_reasons(
     """Events per indicator coverage reason over every event file that has landed; the roster,
     sessions and crosswalk are the static raw tables."""
     staged = stg_assessment_events(event_stream(spark, landing_dir, max_files_per_trigger))
-    stg_links = stg_competency_crosswalk(crosswalk)
+    # Stored once, as every micro-batch joins them.
     flagged = enriched_events(
         staged,
-        dim_learner(stg_learners(learners)),
-        dim_session(stg_curricular_experiences(sessions)),
-        stg_links,
+        cut_lineage(dim_learner(stg_learners(learners)).select("learner_id", "status", "cohort_year"), "learners"),
+        cut_lineage(dim_session(stg_curricular_experiences(sessions)).select("session_id"), "sessions"),
+        cut_lineage(stg_competency_crosswalk(crosswalk).select("session_id"), "links"),
     )
     reasons = flagged.select(coverage_reason().alias("reason"))
     return _run_counts(spark, reasons, "reason", "event_count", state_root, checkpoint_dir)

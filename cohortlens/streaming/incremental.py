@@ -31,19 +31,18 @@ from cohortlens.plans.staging import (
     stg_curricular_experiences,
     stg_learners,
 )
+from cohortlens.session import cut_lineage
 from cohortlens.streaming import snapshots
 
 _FLAG_COLUMNS = ("has_orphan_learner", "has_orphan_session", "competency_crosswalk_count", "use_in_indicator")
 
 
-def dimension_fingerprint(learners: DataFrame, sessions: DataFrame, crosswalk: DataFrame) -> str:
+def dimension_fingerprint(dim_learner: DataFrame, dim_session: DataFrame, stg_crosswalk: DataFrame) -> str:
     """A digest of every dimension value the fact's flags read: learner status and cohort,
     known session codes and link counts. Three small aggregations; equal inputs, equal digest."""
-    dl = dim_learner(stg_learners(learners)).select(
-        F.xxhash64("learner_id", "status", "cohort_year").alias("h")
-    )
-    ds = dim_session(stg_curricular_experiences(sessions)).select(F.xxhash64("session_id").alias("h"))
-    links = stg_competency_crosswalk(crosswalk).groupBy("session_id").count().select(
+    dl = dim_learner.select(F.xxhash64("learner_id", "status", "cohort_year").alias("h"))
+    ds = dim_session.select(F.xxhash64("session_id").alias("h"))
+    links = stg_crosswalk.groupBy("session_id").count().select(
         F.xxhash64("session_id", "count").alias("h")
     )
     parts = [
@@ -61,10 +60,11 @@ class FactStore:
         self.spark = spark
         self.root = root
         self.learners, self.sessions, self.crosswalk = learners, sessions, crosswalk
-        self.dim_learner = dim_learner(stg_learners(learners))
-        self.dim_session = dim_session(stg_curricular_experiences(sessions))
-        self.stg_crosswalk = stg_competency_crosswalk(crosswalk)
-        self.fingerprint = dimension_fingerprint(learners, sessions, crosswalk)
+        # Stored once, as every batch joins them.
+        self.dim_learner = cut_lineage(dim_learner(stg_learners(learners)).select("learner_id", "status", "cohort_year"), "learners")
+        self.dim_session = cut_lineage(dim_session(stg_curricular_experiences(sessions)).select("session_id"), "sessions")
+        self.stg_crosswalk = cut_lineage(stg_competency_crosswalk(crosswalk).select("session_id"), "links")
+        self.fingerprint = dimension_fingerprint(self.dim_learner, self.dim_session, self.stg_crosswalk)
 
     def _flag(self, rows: DataFrame) -> DataFrame:
         flagged = enriched_events(

@@ -1,8 +1,9 @@
 """How sure a gap is: the interval it spans when each learner's evidence is drawn anew.
 
 Bootstrap with 1,000 redraws. In each, every pair of learner and competency draws as many scores as it has from its own,
-with replacement, and cohort medians and gaps follow from the new averages. The random numbers come from a hash of the
-pair, so reruns agree and any task can repeat a pair's redraws instead of storing them.
+with replacement, and cohort medians and gaps follow from the new averages. The draws for each number of scores are made
+once per task, as long tables of weights; a hash of the pair says where its own begin. So reruns agree, and any task can
+repeat a pair's redraws instead of storing them.
 
 The median of every redraw is exact, yet only averages near the middle are shuffled. A trial redraw tells where the
 middle lies; of all other averages it is enough to count those below. The share that travels falls with the root of the
@@ -12,9 +13,11 @@ number of learners.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +32,27 @@ INTERVAL = (0.05, 0.95)
 MARGINS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4)
 # Ranks move by the root of the number of learners between redraws; so many times that is never seen.
 SPREAD = 4.0
-_ROWS_AT_ONCE = 64
+# Pairs with more scores than this draw for themselves.
+_SHARED_DRAWS = 64
+_WEIGHTS = 1 << 18
 _PAIRS_AT_ONCE = 1000
 
 
-def redrawn_averages(scores: np.ndarray, counts: np.ndarray, seed: int, redraws: int = REDRAWS) -> np.ndarray:
+@cache
+def _draws(n: int) -> np.ndarray:
+    """Weights of ``n`` scores in many redraws, one redraw a row: how often each is drawn, divided by ``n``."""
+    redraws = REDRAWS + _WEIGHTS // n
+    return np.random.default_rng(n).multinomial(n, np.full(n, 1 / n), redraws) / n
+
+
+def redrawn_averages(scores: np.ndarray, seed: int, redraws: int = REDRAWS) -> np.ndarray:
     """Averages of a pair's scores, each drawn with replacement as often as there are scores."""
-    draw, n = np.random.Generator(np.random.Philox(key=seed & (2**64 - 1))), int(counts.sum())
-    if n <= _ROWS_AT_ONCE:
-        return np.repeat(scores, counts)[draw.integers(n, size=(redraws, n))].mean(axis=1)
-    return draw.multinomial(n, counts / n, redraws) @ scores / n
+    n = len(scores)
+    if n > _SHARED_DRAWS:
+        values, counts = np.unique(scores, return_counts=True)
+        return np.random.default_rng(seed % 2**64).multinomial(n, counts / n, redraws) @ values / n
+    start = seed % (_WEIGHTS // n)
+    return _draws(n)[start : start + redraws] @ scores
 
 
 def _score_counts(expanded: DataFrame, min_events: int) -> DataFrame:
@@ -52,7 +66,14 @@ def _score_counts(expanded: DataFrame, min_events: int) -> DataFrame:
 
 
 def _averages(rows: pd.DataFrame, redraws: int = REDRAWS) -> np.ndarray:
-    return np.array([redrawn_averages(*pair, redraws) for pair in zip(rows.scores, rows.counts, rows.seed, strict=True)])
+    """One row of redrawn averages for each pair."""
+    found = np.empty((len(rows), redraws))
+    if len(rows):
+        scores = np.repeat(np.concatenate(rows.scores.to_numpy()), np.concatenate(rows.counts.to_numpy()))
+        ends = np.cumsum([counts.sum() for counts in rows.counts]).tolist()
+        for i, (start, end, seed) in enumerate(zip([0, *ends], ends, rows.seed.tolist(), strict=False)):
+            found[i] = redrawn_averages(scores[start:end], seed, redraws)
+    return found
 
 
 def _trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,15 +82,17 @@ def _trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch[list(PEER_KEYS)].assign(average=_averages(batch, 1)[:, 0])
 
 
-def _near_the_middle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _near_the_middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per redraw, the averages between ``low`` and ``high`` and the number of those below."""
     for batch in batches:
-        for (cohort, competency), rows in batch.groupby(list(PEER_KEYS), dropna=False):
-            averages, low, high = _averages(rows), rows.low.iloc[0], rows.high.iloc[0]
-            near = [a[(a >= low) & (a <= high)] for a in averages.T]
-            yield pd.DataFrame({
-                "cohort_year": cohort, "competency_domain": competency, "redraw": range(REDRAWS),
-                "below": (averages < low).sum(axis=0), "near": near,
+        for (cohort, competency), rows in batch.to_pandas().groupby(list(PEER_KEYS), dropna=False):
+            averages, low, high = _averages(rows).T, rows.low.iloc[0], rows.high.iloc[0]
+            near = (averages >= low) & (averages <= high)
+            ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "cohort_year": pa.array([cohort] * REDRAWS, pa.string()), "competency_domain": pa.array([competency] * REDRAWS, pa.string()),
+                "redraw": pa.array(range(REDRAWS), pa.int32()), "below": (averages < low).sum(axis=1),
+                "near": pa.ListArray.from_arrays(ends, averages[near]),
             })
 
 
@@ -85,7 +108,7 @@ def redrawn_medians(pairs: DataFrame, spread: float = SPREAD) -> DataFrame:
         F.when(found, F.get("cuts", len(MARGINS) - wanted)).otherwise(float("-inf")).alias("low"),
         F.when(found, F.get("cuts", len(MARGINS) + wanted - 1)).otherwise(float("inf")).alias("high"),
     ), "middles")
-    near = null_safe_join(pairs, groups.drop("learners"), PEER_KEYS).select(*PEER_KEYS, "seed", "scores", "counts", "low", "high").mapInPandas(
+    near = null_safe_join(pairs, groups.drop("learners"), PEER_KEYS).select(*PEER_KEYS, "seed", "scores", "counts", "low", "high").mapInArrow(
         _near_the_middle, "cohort_year string, competency_domain string, redraw int, below long, near array<double>"
     )
     ranked = near.groupBy(*PEER_KEYS, "redraw").agg(F.sum("below").alias("below"), F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
@@ -99,7 +122,8 @@ def redrawn_medians(pairs: DataFrame, spread: float = SPREAD) -> DataFrame:
 
 def gap_intervals(mart: DataFrame, expanded: DataFrame, min_events: int = config.MIN_BENCHMARK_EVENTS) -> DataFrame:
     """Judged mart pairs with the 5th and 95th percentile of their gap over all redraws."""
-    pairs = cut_lineage(_score_counts(expanded, min_events), "score-counts")
+    # Sorted by peers, so that a batch of rows has few groups of them.
+    pairs = cut_lineage(_score_counts(expanded, min_events).sortWithinPartitions(*PEER_KEYS), "score-counts")
     spread = SPREAD
     while True:
         # One row per cohort and competency.
@@ -115,7 +139,7 @@ def gap_intervals(mart: DataFrame, expanded: DataFrame, min_events: int = config
             for at in range(0, len(batch), _PAIRS_AT_ONCE):
                 part = batch.iloc[at : at + _PAIRS_AT_ONCE]
                 gaps = _averages(part) - np.array([medians[key] for key in zip(part.cohort_year, part.competency_domain, strict=True)])
-                low, high = np.sort(gaps, axis=1)[:, places].T
+                low, high = np.partition(gaps, places, axis=1)[:, places].T
                 yield part[list(PAIR_KEYS)].assign(gap_low_pct=low, gap_high_pct=high)
 
     schema = "learner_id string, cohort_year string, competency_domain string, gap_low_pct double, gap_high_pct double"

@@ -188,6 +188,13 @@ def test_medians_of_redraws_are_exact(spark):
     assert None in narrow.medians  # too few were kept, which callers notice
 
 
+def test_shared_draws_are_fair():
+    # Two scores: neither, one or both draws take the first, as often as with two coins.
+    firsts, shares = np.unique(intervals._draws(2)[:, 0], return_counts=True)
+    assert firsts.tolist() == [0, 0.5, 1] and np.allclose(shares / shares.sum(), [0.25, 0.5, 0.25], atol=0.01)
+    assert np.allclose(intervals._draws(7).sum(axis=1), 1)
+
+
 def test_terms_meet_at_new_year(spark):
     columns = "learner_id string, cohort_year string, competency_domain string"
     mart = spark.createDataFrame([("A", "2026", "Care")], columns)

@@ -27,3 +27,14 @@ def test_scans_read_only_needed_columns(spark):
 def test_lookup_sides_are_broadcast(spark):
     plan = plan_text(jobs.fact_assessment_event(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_events_are_shuffled_to_learners_alone(spark):
+    # Without automatic broadcasts, as where sessions and learners are many.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.fact_assessment_event(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    assert plan.count("ShuffledHashJoin") == 1 and plan.count("BroadcastHashJoin") == 2

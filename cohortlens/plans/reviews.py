@@ -51,7 +51,11 @@ def crosswalk_gap_priorities(
     A held-back event would count in the indicator if its session had a link.
     """
     unmapped = dim_session.join(stg_crosswalk, "session_id", "left_anti").select("session_id", "session_title", "block")
-    blocked = _usable_events(stg_events, dim_learner, config.VALID_SCORE).join(unmapped, "session_id", "left_semi")
+    # Sessions first, and stored: then scores and dates are parsed, and learners looked up, for few events.
+    held_back = cut_lineage(stg_events.join(F.broadcast(unmapped.select("session_id")), "session_id", "left_semi").select(
+        "session_id", "learner_id", "score_quality_status", "assessment_date_quality"
+    ), "held-back-events")
+    blocked = _usable_events(held_back, dim_learner, config.VALID_SCORE)
     counts = blocked.groupBy("session_id").agg(
         F.count("*").alias("blocked_event_count"), F.count_distinct("learner_id").alias("blocked_learner_count")
     )

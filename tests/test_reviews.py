@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import config, jobs
-from cohortlens.plans import build, reviews
+from cohortlens.plans import build, reviews, staging
 from cohortlens.plans.dimensions import learner_duplicate_resolution
 from cohortlens.plans.model import AssessmentModel
 from cohortlens.plans.staging import stg_learners
@@ -50,6 +50,13 @@ def test_linking_a_session_frees_its_blocked_events(spark, folder):
     assert eligible[1] - eligible[0] == worst.blocked_event_count > 0
 
 
+def test_only_events_of_unlinked_sessions_are_judged(spark, monkeypatch):
+    judged, usable = [], reviews._usable_events
+    monkeypatch.setattr(reviews, "_usable_events", lambda events, *rest: judged.append(events) or usable(events, *rest))
+    unlinked = {r.session_id for r in jobs.crosswalk_gap_priorities(spark, data_dir("sf0.001")).collect()}
+    assert {r.session_id for r in judged[0].select("session_id").distinct().collect()} <= unlinked
+
+
 def test_ten_points_is_the_threshold_of_the_mart(spark, folder):
     mart = jobs.progression_mart(spark, folder)
     got = reviews.review_threshold_sensitivity(mart).where("threshold_points = 10").select("cohort_year", "monitor_pairs", "strength_pairs")

@@ -92,6 +92,13 @@ def test_no_status_changes_without_repeated_events(spark):
     assert reviews.status_changes(mart, AssessmentModel(*others, corrections.current_versions(once)).mart).count() == 0
 
 
+def test_both_marts_share_the_staged_events(spark, monkeypatch):
+    staged, stage = [], staging.stg_assessment_events
+    monkeypatch.setattr(staging, "stg_assessment_events", lambda raw, **keep: staged.append(raw) or stage(raw, **keep))
+    jobs.event_correction_impact(spark, data_dir("sf0.001"))
+    assert len(staged) == 1
+
+
 def test_people_with_several_ids_become_one_learner(spark):
     # Made-up roster records: one person under two IDs and once without an ID, another with neither.
     roster = spark.createDataFrame(

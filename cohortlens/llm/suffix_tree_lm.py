@@ -8,8 +8,10 @@ for one unknown word. So the probabilities of all next tokens always sum to one.
 
 The least count is the same for every corpus, so a larger corpus teaches more contexts. The tree is a table of word
 runs: ``share`` is what a run adds to the probability of its last word, ``rest`` the part that a context leaves to the
-next shorter one. Texts are kept in blocks, and a block asks for each of its runs once. Only the most frequent runs and
-bitmaps of all frequent ones are broadcast. They have a bounded size and no say in the result: blocks needn't ask for
+next shorter one. Texts are kept in blocks, and a block asks for each of its runs once. Its runs are listed a slice at
+a time, so that a task holds the runs of few texts, and large tables are scored in turns, so that the disk holds the
+questions and answers of a part of the blocks. Only the most frequent runs and
+bitmaps of all frequent ones and of the tree are broadcast. They have a bounded size and no say in the result: blocks needn't ask for
 the former, and as a run is frequent only if its parts are, the latter spare counting and asking for most others.
 
 Defined results: a NULL, empty or blank text is its end token alone; repeated rows are scored alike, and count as
@@ -42,9 +44,12 @@ MIN_DIVERGENCE = 0.002
 MIN_EVIDENCE = 10.0
 PRIOR_TOKENS = 20.0
 BLOCK_TOKENS = 2_000_000
+SLICE_TOKENS = 250_000
 PART_BYTES = 2_000_000
 MAX_BITS = 1 << 29
 SHARED_RUNS = 1 << 20
+MAX_TURNS = 4
+BLOCKS_PER_TURN = 12
 
 # No word is empty, so the hash of nothing stands for the end of a text.
 END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -175,6 +180,16 @@ def _runs(ids: np.ndarray, words: np.ndarray, bitmaps: list[np.ndarray]) -> Iter
         yield at, hashes, context, suffix
 
 
+def _slices(ids: np.ndarray) -> Iterator[slice]:
+    """The block's tokens in slices of about ``SLICE_TOKENS``; none parts a text."""
+    ends = np.flatnonzero(ids == 0) + 1
+    last = np.append(np.diff(ends // SLICE_TOKENS) > 0, True)
+    start = 0
+    for end in ends[last].tolist():
+        yield slice(start, end)
+        start = end
+
+
 def _opened(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and word hashes of a block, read where they lie."""
     return tuple(np.frombuffer(batch.column(c)[i].as_buffer(), kind) for c, kind in (("ids", np.int32), ("words", np.uint64)))
@@ -188,26 +203,30 @@ def _counts(blocks: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 ids, words = _opened(batch, i)
-                *_, (at, hashes, context, suffix) = _runs(ids, words, shared.value)
                 learned = batch.column("docs")[i].values.field("trains").to_numpy(zero_copy_only=False)
                 trains = np.repeat(learned, np.diff(np.flatnonzero(ids == 0), prepend=-1))
-                n = np.bincount(at[trains & (at >= 0)], minlength=len(hashes))
-                seen = n > 0
-                columns = {"context": context[seen].view(np.int64), "suffix": suffix[seen].view(np.int64), "n": n[seen]}
-                yield pa.RecordBatch.from_pydict(columns)
+                # Single words are listed already.
+                for part in _slices(ids) if shared.value else [slice(None)]:
+                    *_, (at, hashes, context, suffix) = _runs(ids[part], words, shared.value)
+                    n = np.bincount(at[trains[part] & (at >= 0)], minlength=len(hashes))
+                    seen = n > 0
+                    columns = {"context": context[seen].view(np.int64), "suffix": suffix[seen].view(np.int64), "n": n[seen]}
+                    yield pa.RecordBatch.from_pydict(columns)
 
     found = blocks.mapInArrow(tally, "context long, suffix long, n long")
     return found.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
 def grow_tree(blocks: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, list[np.ndarray], int, int]:
-    """The tree as ``(run, n, share, rest)``, a bitmap of the frequent runs of each length, and the training tokens and types."""
+    """The tree as ``(run, n, share, rest)``, bitmaps of the frequent runs of each length below the longest, and the training
+    tokens and types."""
     words = cut_lineage(_counts(blocks, []).select(F.col("suffix").alias("run"), "n"), "word-counts")
     types, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shorter = words.withColumn("p", (F.col("n") + 1) / F.lit(float(tokens + types + 1)))
     levels, last = [], shorter.select("run", "n", F.col("p").alias("share"))
-    bitmaps = [_bitmap(words.where(F.col("n") >= MIN_COUNT))]
+    bitmaps = []
     for _ in range(depth):
+        bitmaps.append(_bitmap(shorter.where(F.col("n") >= MIN_COUNT)))
         counts = cut_lineage(_counts(blocks, bitmaps).where(F.col("n") >= MIN_COUNT), "run-counts")
         # Both parts of a frequent run are frequent, so the shorter runs have them.
         before = shorter.where(F.col("n") >= MIN_COUNT)
@@ -229,7 +248,6 @@ def grow_tree(blocks: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, list[np
         ), "runs")
         levels.append(last.join(contexts, last["run"] == contexts["context"], "left").select("run", "n", "share", F.coalesce("rest", F.lit(1.0)).alias("rest")))
         last = shorter.select("run", "n", "share")
-        bitmaps.append(_bitmap(shorter))
     tree = reduce(DataFrame.unionByName, [*levels, last.withColumn("rest", F.lit(1.0))])
     return cut_lineage(tree.where("share > 0 OR rest < 1"), "suffix-tree"), bitmaps, tokens, types
 
@@ -243,22 +261,26 @@ def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", te
     given = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     blocks = cut_lineage(_blocks(given), "text-blocks")
     tree, bitmaps, tokens, types = grow_tree(blocks, depth)
-    shared = documents.sparkSession.sparkContext.broadcast((bitmaps, _most_frequent(tree)))
+    shared = documents.sparkSession.sparkContext.broadcast((bitmaps, _bitmap(tree), _most_frequent(tree)))
     unknown = 1 / (tokens + types + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, block in enumerate(batch.column("block").to_pylist()):
-                bitmaps, (frequent, _, _) = shared.value
-                for k, (_, hashes, _, _) in enumerate(_runs(*_opened(batch, i), bitmaps[:-1])):
-                    asked = hashes[_may_hold(bitmaps[k], hashes)] if k else hashes
-                    asked = asked[_find(frequent, asked) < 0].view(np.int64)
-                    yield pa.RecordBatch.from_pydict({"block": np.full(len(asked), block), "run": asked})
+                bitmaps, in_tree, (frequent, _, _) = shared.value
+                ids, words = _opened(batch, i)
+                listed = [words]
+                for part in _slices(ids):
+                    _, *longer = _runs(ids[part], words, bitmaps)
+                    listed.extend(hashes[_may_hold(in_tree, hashes)] for _, hashes, _, _ in longer)
+                runs = pd.unique(np.concatenate(listed))
+                runs = runs[_may_hold(in_tree, runs) & (_find(frequent, runs) < 0)].view(np.int64)
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(runs), block), "run": runs})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = next(texts.itertuples())
         ids, words = np.frombuffer(block.ids, np.int32), np.frombuffer(block.words, np.uint64)
-        bitmaps, frequent = shared.value
+        bitmaps, _, frequent = shared.value
         answers = answers.sort_values("run")
         tables = frequent, tuple(answers[c].to_numpy() for c in ("run", "share", "rest"))
 
@@ -271,23 +293,33 @@ def score_texts(documents: DataFrame, trains: Column, doc_id: str = "doc_id", te
                 share[known], rest[known] = shares[at[known]], rests[at[known]]
             return share, rest
 
-        levels = _runs(ids, words, bitmaps[:-1])
-        at, hashes, _, _ = next(levels)
-        word_share, rest = (v[at] for v in values(hashes))
-        base = p = np.where(word_share > 0, word_share, unknown)
-        for at, hashes, _, _ in levels:
-            share, longer_rest = (v[at] for v in values(hashes))
-            p = share + np.append(1.0, np.where(ids == 0, 1.0, rest)[:-1]) * p
-            rest = longer_rest
-        starts = np.append(0, np.flatnonzero(ids == 0)[:-1] + 1)
-        total = lambda x: np.add.reduceat(x, starts)
+        of_words = values(words)
+
+        def totals(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+            """Tokens, known tokens and both scores of each text."""
+            _, *levels = _runs(ids, words, bitmaps)
+            word_share, rest = (v[ids] for v in of_words)
+            base = p = np.where(word_share > 0, word_share, unknown)
+            for at, hashes, _, _ in levels:
+                share, longer_rest = (v[at] for v in values(hashes))
+                p = share + np.append(1.0, np.where(ids == 0, 1.0, rest)[:-1]) * p
+                rest = longer_rest
+            starts = np.append(0, np.flatnonzero(ids == 0)[:-1] + 1)
+            measures = np.ones(len(ids), np.int64), (word_share > 0).astype(np.int64), np.log10(base), np.log10(p)
+            return tuple(np.add.reduceat(x, starts) for x in measures)
+
+        n_tokens, n_known, base_score, score = map(np.concatenate, zip(*[totals(ids[part]) for part in _slices(ids)], strict=True))
         return pd.DataFrame({
-            "doc_id": [d["doc_id"] for d in block.docs], "trains": [d["trains"] for d in block.docs],
-            "n_tokens": total(np.ones(len(ids), np.int64)), "n_known": total((word_share > 0).astype(np.int64)),
-            "train_tokens": tokens, "base_score": total(np.log10(base)), "score": total(np.log10(p)),
+            "doc_id": [d["doc_id"] for d in block.docs], "trains": [d["trains"] for d in block.docs], "n_tokens": n_tokens,
+            "n_known": n_known, "train_tokens": tokens, "base_score": base_score, "score": score,
         })
 
-    answers = blocks.select("block", "ids", "words").mapInArrow(ask, "block long, run long").join(tree.drop("n"), "run")
     id_type = given.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)
+    turns = min(MAX_TURNS, 1 + blocks.count() // BLOCKS_PER_TURN)
+    scored = []
+    for turn in range(turns):
+        some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(turns)) == turn)
+        answers = some.select("block", "ids", "words").mapInArrow(ask, "block long, run long").join(tree.drop("n"), "run")
+        scored.append(cut_lineage(some.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema), "scores"))
+    return reduce(DataFrame.unionByName, scored)

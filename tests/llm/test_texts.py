@@ -197,6 +197,26 @@ def test_contexts_are_learned_however_large_the_corpus(spark, monkeypatch):
     assert held_out.score > held_out.base_score + 4
 
 
+def test_slices_are_short_and_part_no_text(monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "SLICE_TOKENS", 10)
+    ids = np.array([1, 2, 0] * 20 + [3] * 30 + [0, 0, 4, 0], np.int32)
+    parts = [ids[part] for part in suffix_tree_lm._slices(ids)]
+    assert np.concatenate(parts).tolist() == ids.tolist()
+    assert all(part[-1] == 0 for part in parts)
+    assert all(len(part) < 20 or 3 in part for part in parts)
+
+
+def test_texts_scored_in_turns_score_alike(spark, monkeypatch):
+    draw = random.Random(12)
+    rows = [(i, " ".join(draw.choices(["the red fox", "a blue whale", "the oak"], k=20)), None) for i in range(200)]
+    texts = table(spark, rows).repartition(8).localCheckpoint()
+    at_once = {r.doc_id: r for r in suffix_tree_lm.score_texts(texts, F.col("doc_id") < 150).collect()}
+    monkeypatch.setattr(suffix_tree_lm, "BLOCKS_PER_TURN", 2)
+    in_turns = suffix_tree_lm.score_texts(texts, F.col("doc_id") < 150).collect()
+    assert len(in_turns) == len(rows)
+    assert all(r.n_known == at_once[r.doc_id].n_known and math.isclose(r.score, at_once[r.doc_id].score) for r in in_turns)
+
+
 def test_quality_is_learned_for_held_out_texts(spark):
     draw = random.Random(9)
     good = lambda: " ".join(draw.choice(["calm", "river", "walks", "under", "stone"]) for _ in range(40))

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import random
 import statistics
+import time
+
+from pyspark.sql import functions as F
 
 from cohortlens.operators.dedup import latest_record, source_variants
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.quantiles import approx_median, exact_median
+from cohortlens.session import cut_lineage
 
 
 def test_exact_median_matches_brute_force(spark):
@@ -111,3 +115,14 @@ def test_source_variants_sorted_by_bytes(spark):
                                "k string, v string")
     got = {r.k: r.s for r in df.groupBy("k").agg(source_variants("v").alias("s")).collect()}
     assert got == {"k": " b; B; b", "e": None}
+
+
+def test_stored_rows_keep_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    stored = cut_lineage(spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("g")).count())
+    deadline = time.monotonic() + 10
+    while disk.getAllFiles().size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert sorted(r["count"] for r in stored.collect()) == [100] * 10

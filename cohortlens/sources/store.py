@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlens.session import write_table
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -89,7 +91,7 @@ def write_model_tables(
     rows = []
     for name, df in tables:
         path = f"{root}/builds/{build_id}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        write_table(df, path)
         written = spark.read.parquet(path)
         rows.append((name, written.count(), path))
         if stored:

@@ -81,3 +81,9 @@ def test_csv_source_keeps_text_exactly(spark):
     df = read_raw_table(spark, path, ["learner_id", "cohort", "matriculation_year", "status"])
     (row,) = df.collect()
     assert row.learner_id == " vu0007 " and row.cohort == " 2026" and row.matriculation_year is None
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    store.write_model_tables(spark, [("numbers", spark.range(10))], str(tmp_path))
+    files = [f.name for f in tmp_path.glob("builds/*/numbers/part-*")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

@@ -1,10 +1,11 @@
 """Keep a stored table with the current version of every assessment event.
 
 An event can arrive again, as a copy or as a correction; the version loaded last is current. Each
-micro-batch adds one stored part with its own current versions. Stored rows that it replaces are
-removed by rewriting only the parts that hold them, and arriving rows that are older than the
-stored ones are left out. A manifest written last publishes the new set of parts, and a batch that
-is in it already changes nothing, so stops and restarts neither lose nor repeat a row.
+micro-batch adds one stored part with its own current versions, and a short list of the stored rows
+that are current no longer. So a batch writes what arrived, however large the table is; readers leave
+out the listed rows. After ``MERGED_PARTS`` parts the current rows are stored anew as one. A manifest
+written last publishes the new set of parts and lists, and a batch that is in it already changes
+nothing, so stops and restarts neither lose nor repeat a row.
 """
 
 from __future__ import annotations
@@ -13,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.dedup import latest_record
-from cohortlens.session import cut_lineage
+from cohortlens.session import write_table
 from cohortlens.streaming import snapshots
 from cohortlens.streaming.ingest import RAW_EVENT_SCHEMA, event_stream
 
+# The tag of a list of outdated rows, and its columns: an event and the folder of the part that its row lies in.
+OUTDATED = "outdated"
+OUTDATED_SCHEMA = "event_id string, folder string"
+# So many parts are merged into one.
+MERGED_PARTS = 16
+
 
 def current_versions(events: DataFrame) -> DataFrame:
     """One whole row per ``event_id``: the one with the latest ``loaded_at``."""
@@ -29,36 +36,56 @@ def apply_batch(spark: SparkSession, root: str, batch_key: str, events: DataFram
     entries = snapshots.read_manifest(spark, root)
     if batch_key in {part for part, _, _ in entries}:
         return False
-    arriving = cut_lineage(current_versions(events), "arriving-events")
-    kept, rewritten = entries, []
+    arrived = _write(root, batch_key, current_versions(events))
+    added = [(batch_key, arrived, None)]
     if entries:
-        # The stored rows of arriving events, with the folder of the part that each lies in.
-        stored = snapshots.read_parts(spark, entries, RAW_EVENT_SCHEMA).select(
-            "event_id", F.col("loaded_at").alias("stored_at"), F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
-        )
-        met = cut_lineage(stored.join(arriving.select("event_id", "loaded_at"), "event_id"), "met-events")
-        replaced = met.where("stored_at < loaded_at")
-        touched = {r.folder for r in replaced.select("folder").distinct().collect()}
-        kept = [e for e in entries if e[1].rsplit("/", 1)[-1] not in touched]
-        for part, path, tag in entries:
-            if path.rsplit("/", 1)[-1] in touched:
-                rest = spark.read.schema(RAW_EVENT_SCHEMA).parquet(path).join(replaced, "event_id", "left_anti")
-                rewritten.append((part, _write(root, part, rest), tag))
-        arriving = arriving.join(met.where("stored_at >= loaded_at"), "event_id", "left_anti")
-    added = (batch_key, _write(root, batch_key, arriving), None)
+        outdated = _outdated(_stored_rows(spark, entries), _stored_rows(spark, added))
+        added.append((batch_key, _write(root, f"{batch_key}-{OUTDATED}", outdated), OUTDATED))
+    entries = [*entries, *added]
+    if len({path for _, path, tag in entries if tag is None}) >= MERGED_PARTS:
+        merged = _write(root, "merged", _current_rows(spark, entries))
+        entries = [(part, merged, None) for part, _, tag in entries if tag is None]
     version = snapshots.latest_version(spark, root)
-    snapshots.publish(spark, root, 0 if version is None else version + 1, [*kept, *rewritten, added])
+    snapshots.publish(spark, root, 0 if version is None else version + 1, entries)
     return True
 
 
+def _outdated(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Of the events in both, the stored rows where the arrived one is newer, else the arrived row."""
+    arrived = arrived.select("event_id", F.col("loaded_at").alias("arrived_at"), F.col("folder").alias("arrived_in"))
+    met = stored.join(arrived, "event_id").groupBy("event_id", "arrived_at", "arrived_in").agg(
+        F.max("loaded_at").alias("stored_at"), F.collect_set("folder").alias("stored_in")
+    )
+    places = F.when(F.col("stored_at") < F.col("arrived_at"), F.col("stored_in")).when(
+        F.col("stored_at") >= F.col("arrived_at"), F.array("arrived_in")
+    )
+    return met.select("event_id", F.explode(places).alias("folder"))
+
+
 def _write(root: str, part: str, rows: DataFrame) -> str:
     path = snapshots.new_part_path(root, part)
-    rows.write.parquet(path)
+    write_table(rows, path)
     return path
 
 
+def _stored_rows(spark: SparkSession, entries: list[tuple[str, str, str | None]]) -> DataFrame:
+    """The rows of all parts, outdated ones too, each with the folder of its part."""
+    parts = {path: (part, path, tag) for part, path, tag in entries if tag is None}
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
+    return snapshots.read_parts(spark, list(parts.values()), RAW_EVENT_SCHEMA).select("*", folder)
+
+
+def _current_rows(spark: SparkSession, entries: list[tuple[str, str, str | None]]) -> DataFrame:
+    lists = [e for e in entries if e[2] == OUTDATED]
+    rows = _stored_rows(spark, entries)
+    if lists:
+        rows = rows.join(snapshots.read_parts(spark, lists, OUTDATED_SCHEMA), ["event_id", "folder"], "left_anti")
+    return rows.select(*RAW_EVENT_SCHEMA.fieldNames())
+
+
 def read_current_events(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_parts(spark, snapshots.read_manifest(spark, root), RAW_EVENT_SCHEMA)
+    entries = snapshots.read_manifest(spark, root)
+    return _current_rows(spark, entries) if entries else spark.createDataFrame([], RAW_EVENT_SCHEMA)
 
 
 def apply_event_corrections(

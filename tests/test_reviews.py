@@ -84,6 +84,25 @@ def test_corrections_arrive_late_repeated_and_out_of_order(spark, tmp_path):
     assert sorted((r.event_id, r.score) for r in stored.collect()) == [("A", "14"), ("B", "12"), ("C", "13")]
 
 
+def test_a_correction_rewrites_no_stored_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MERGED_PARTS", 3)
+
+    def apply(day: int, *keys: str) -> list[int]:
+        rows = [(key, "VU0001", "S1", None, str(day), "20", "2024-09-01", dt.datetime(2024, 9, day)) for key in keys]
+        assert corrections.apply_batch(spark, str(tmp_path), f"batch-{day}", spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+        assert not corrections.apply_batch(spark, str(tmp_path), "batch-1", spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+        current = corrections.read_current_events(spark, str(tmp_path)).collect()
+        assert len({r.event_id for r in current}) == len(current)
+        assert all(r.score == str(day) for r in current if r.event_id in keys)
+        return sorted(spark.read.parquet(str(p)).count() for p in (tmp_path / "parts").iterdir() if "outdated" not in p.name)
+
+    assert apply(1, "A", "B", "C", "D") == [4]
+    assert apply(2, "A") == [1, 4]
+    # The third part is merged with the others; all earlier batches still count as applied.
+    assert apply(3, "A", "B") == [1, 2, 4, 4]
+    assert apply(4, "B", "E") == [1, 2, 2, 4, 4]
+
+
 def test_no_status_changes_without_repeated_events(spark):
     *others, events = read_sources(spark, data_dir("sf0.001"), with_load_time=True).values()
     once = corrections.current_versions(events)
